@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import java_trim
@@ -152,16 +152,28 @@ def clean_links(hrefs: Column) -> Column:
     return F.filter(F.transform(hrefs, java_trim), lambda h: h != "")
 
 
-def kept_captures(records: DataFrame) -> DataFrame:
+def kept_captures(records: DataFrame, keep_hrefs: bool = False,
+                  observation: Observation | None = None) -> DataFrame:
     """Kept records with their cleaned out-links, one row per record.
 
     Columns of the input are kept (minus ``json``) and ``links`` is added:
-    every trimmed, non-blank href in document order, repeats kept.
+    every trimmed, non-blank href in document order, repeats kept. With
+    ``keep_hrefs`` the raw href texts stay too, as ``hrefs``. An
+    ``observation`` receives ``error_records``, the number of records that
+    failed to parse, when the first action over the result completes; the
+    count rides along that action, so it costs no extra scan.
     """
     classified = classify_records(records)
+    if observation is not None:
+        classified = classified.observe(
+            observation, F.count_if(F.col("outcome") == ERROR)
+            .alias("error_records"))
+    dropped = ["json", "outcome", "disposition", "content_type"]
+    if not keep_hrefs:
+        dropped.append("hrefs")
     return (classified.filter(F.col("outcome") == KEEP)
             .withColumn("links", clean_links(F.col("hrefs")))
-            .drop("json", "outcome", "disposition", "content_type"))
+            .drop(*dropped))
 
 
 def error_records(records: DataFrame) -> DataFrame:
