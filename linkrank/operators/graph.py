@@ -20,6 +20,8 @@ Two link models exist:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -193,20 +195,22 @@ def compat_slot_links(texts: DataFrame) -> DataFrame:
 
 # --- one entry point for both models ----------------------------------------
 
-def graph_table(kept: DataFrame) -> DataFrame:
-    """Pages and link counts in one aggregate: (src, dst, n, n_links).
+def graph_table(kept: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Pages and link counts in one aggregate: keys + (src, dst, n, n_links).
 
     A row with a null ``dst`` is the page itself: ``n`` counts its captures
     and ``n_links`` its link occurrences. Other rows are (src, dst) pairs
     with their number of occurrences. One aggregate means the crawl JSON is
-    parsed once for both tables.
+    parsed once for both tables. ``keys`` (a segment id, say) split the
+    records into independent graphs.
     """
+    keys = list(keys)
     rows = kept.select(
-        F.col("url").alias("src"),
+        *keys, F.col("url").alias("src"),
         F.explode(F.concat(F.array(F.lit(None).cast("string")), "links"))
         .alias("dst"),
         F.size("links").alias("k"))
-    return rows.groupBy("src", "dst").agg(
+    return rows.groupBy(*keys, "src", "dst").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("dst").isNull(), F.col("k"))).cast("int")
         .alias("n_links"))
@@ -227,16 +231,19 @@ class LinkGraph:
     the link part of rank-state snapshot 0.
     """
 
-    def __init__(self, table: DataFrame, mode: str = STANDARD):
+    def __init__(self, table: DataFrame, mode: str = STANDARD,
+                 keys: Sequence[str] = ()):
         if mode not in (STANDARD, COMPAT):
             raise ValueError(f"unknown link model {mode!r}")
-        self.mode, self.table = mode, table
+        if keys and mode != STANDARD:
+            raise ValueError("keyed graphs use the standard link model")
+        self.mode, self.table, self.keys = mode, table, list(keys)
         if mode == STANDARD:
             self.pages = table.filter(F.col("dst").isNull()).select(
-                F.col("src").alias("url"), F.col("n").alias("captures"),
-                "n_links")
+                *self.keys, F.col("src").alias("url"),
+                F.col("n").alias("captures"), "n_links")
             self.counts = table.filter(F.col("dst").isNotNull()) \
-                .select("src", "dst", "n")
+                .select(*self.keys, "src", "dst", "n")
         else:
             base = table.groupBy("url").agg(F.sum("n").alias("captures"))
             slots = compat_slot_counts(base, table)
@@ -247,12 +254,15 @@ class LinkGraph:
             self.counts = compat_slot_links(table)
 
     @staticmethod
-    def aggregate(kept: DataFrame, mode: str = STANDARD) -> DataFrame:
+    def aggregate(kept: DataFrame, mode: str = STANDARD,
+                  keys: Sequence[str] = ()) -> DataFrame:
         """The graph table of kept captures in the given model."""
-        return graph_table(kept) if mode == STANDARD else compat_table(kept)
+        return graph_table(kept, keys) if mode == STANDARD \
+            else compat_table(kept)
 
     @classmethod
-    def of(cls, records: DataFrame, mode: str = STANDARD) -> "LinkGraph":
+    def of(cls, records: DataFrame, mode: str = STANDARD,
+           keys: Sequence[str] = ()) -> "LinkGraph":
         """Lazy graph of crawl records (nothing is written)."""
         kept = kept_captures(records, keep_hrefs=mode == COMPAT)
-        return cls(cls.aggregate(kept, mode), mode)
+        return cls(cls.aggregate(kept, mode, keys), mode, keys)

@@ -12,11 +12,16 @@ The link part never changes between iterations, so it is written once; a
 snapshot ``k`` is ``iterNN`` joined with ``graph``. Every intermediate is a
 written table that the next step reads back: a lost executor costs at most
 the step in progress, and a stopped job restarts from the last snapshot.
+
+The functions taking ``(spark, folder)`` are the table jobs: they read the
+crawl tables from ``folder``, work in a fresh run folder under the session's
+checkpoint folder and return their result as a DataFrame.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,7 +32,9 @@ from linkrank.operators import rank as R
 from linkrank.operators.graph import COMPAT, STANDARD, LinkGraph, ranked
 from linkrank.operators.order import positioned
 from linkrank.operators.parse import kept_captures
-from linkrank.sources.state import write_ranking
+from linkrank.session import fresh_dir, path_exists
+from linkrank.sources.state import read_ranking, write_ranking
+from linkrank.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +44,8 @@ def snapshot_name(k: int) -> str:
     return f"iter{k:02d}"
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new ``path`` and return it read back."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -51,22 +59,25 @@ class Ingested:
     error_records: int
 
 
-def ingest(records: DataFrame, run: str, mode: str = STANDARD) -> Ingested:
+def ingest(records: DataFrame, run: str, mode: str = STANDARD,
+           keys: Sequence[str] = ()) -> Ingested:
     """Parse crawl records once and write the graph and snapshot 0.
 
     The graph table is the only pass over the JSON; the error counter is
     observed during that write and logged, and the job carries on past bad
     records.
     """
+    keys = list(keys)
     observed = Observation("crawl_ingest")
     kept = kept_captures(records, keep_hrefs=mode == COMPAT,
                          observation=observed)
-    table = _write(LinkGraph.aggregate(kept, mode), f"{run}/graph")
+    table = write_table(LinkGraph.aggregate(kept, mode, keys), f"{run}/graph")
     errors = int(observed.get.get("error_records") or 0)
     log.info("crawl ingest: %d records failed to parse", errors)
-    graph = LinkGraph(table, mode)
-    snap = _write(graph.pages.select("url", F.lit(INITIAL_RANK).alias("rank")),
-                  f"{run}/{snapshot_name(0)}")
+    graph = LinkGraph(table, mode, keys)
+    snap = write_table(
+        graph.pages.select(*keys, "url", F.lit(INITIAL_RANK).alias("rank")),
+        f"{run}/{snapshot_name(0)}")
     return Ingested(graph, snap, errors)
 
 
@@ -78,33 +89,53 @@ class Ranked:
     targets: DataFrame
     edges: DataFrame
     sources: DataFrame
+    counts: DataFrame
+
+
+StepHook = Callable[[int, DataFrame], None]
 
 
 def rank_graph(graph: LinkGraph, snapshot0: DataFrame, run: str,
                iterations: int = ITERATIONS, damping: float = DAMPING,
-               on_step=None) -> Ranked:
+               on_step: StepHook | None = None) -> Ranked:
     """Iterate over the ranked part of a written graph.
 
     Snapshot ``k`` is written to ``<run>/iterNN``. ``on_step(k, ranks)``,
     when given, sees every state from 0 on (for per-iteration statistics).
     """
+    keys = graph.keys
     pages = ranked(graph.pages)
-    sources = pages.select("url", F.col("n_links").alias("divisor"))
-    targets = pages.select("url")
-    edges = _write(R.weighted_edges(graph.counts, sources, targets),
-                   f"{run}/edges")
+    sources = pages.select(*keys, "url", F.col("n_links").alias("divisor"))
+    targets = pages.select(*keys, "url")
+    edges = write_table(R.weighted_edges(graph.counts, sources, targets, keys),
+                        f"{run}/edges")
     ranks = ranked(snapshot0)
     if on_step:
         on_step(0, ranks)
 
     def store(k: int, df: DataFrame) -> DataFrame:
-        out = _write(df, f"{run}/{snapshot_name(k)}")
+        out = write_table(df, f"{run}/{snapshot_name(k)}")
         if on_step:
             on_step(k, out)
         return out
 
-    final = R.iterate(ranks, edges, targets, iterations, store, damping)
-    return Ranked(final, targets, edges, sources)
+    final = R.iterate(ranks, edges, targets, iterations, store, damping, keys)
+    return Ranked(final, targets, edges, sources, graph.counts)
+
+
+def order_and_write(ranks: DataFrame, ranking_path: str | None,
+                    groups: Sequence[str] = ()) -> DataFrame:
+    """Sort ranks (lowest first, ties by url), write them, number them.
+
+    With ``groups`` the positions restart per group and the ranking text
+    is written as one folder per group value.
+    """
+    groups = list(groups)
+    ordered, numbered = positioned(ranks.select(*groups, "rank", "url"),
+                                   ["rank", "url"], groups)
+    if ranking_path is not None:
+        write_ranking(ordered, ranking_path, groups)
+    return numbered.select(*groups, "position", "rank", "url")
 
 
 @dataclass
@@ -116,32 +147,179 @@ class Ranking:
     run: str
 
 
-def order_and_write(ranks: DataFrame, ranking_path: str | None) -> DataFrame:
-    """Sort ranks (lowest first, ties by url), write them, number them."""
-    ordered, numbered = positioned(ranks.select("rank", "url"), ["rank", "url"])
-    if ranking_path is not None:
-        write_ranking(ordered, ranking_path)
-    return numbered.select("position", "rank", "url")
-
-
-def rank_crawl(records: DataFrame, run: str, ranking_path: str | None,
-               mode: str = STANDARD, iterations: int = ITERATIONS,
-               damping: float = DAMPING) -> Ranking:
+def run_ranking(records: DataFrame, run: str, ranking_path: str | None,
+                mode: str = STANDARD, iterations: int = ITERATIONS,
+                damping: float = DAMPING, keys: Sequence[str] = (),
+                on_step: StepHook | None = None) -> Ranking:
     """Crawl records to the ordered ranking, as one restartable job.
 
     Fails before any work when ``ranking_path`` exists.
     """
     spark: SparkSession = records.sparkSession
-    if ranking_path is not None and _exists(spark, ranking_path):
+    if ranking_path is not None and path_exists(spark, ranking_path):
         raise FileExistsError(f"ranking output already exists: {ranking_path}")
-    got = ingest(records, run, mode)
-    final = rank_graph(got.graph, got.snapshot0, run, iterations, damping)
-    rows = order_and_write(final.ranks, ranking_path)
+    got = ingest(records, run, mode, keys)
+    final = rank_graph(got.graph, got.snapshot0, run, iterations, damping,
+                       on_step)
+    rows = order_and_write(final.ranks, ranking_path, keys)
     return Ranking(rows, got.error_records, run)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+# --- table jobs --------------------------------------------------------------
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "crawl_records")
+
+
+def _ranking_job(spark: SparkSession, folder: str, mode: str) -> DataFrame:
+    run = fresh_dir(spark, f"rank-{mode}")
+    result = run_ranking(_records(spark, folder), run, f"{run}/ranking", mode)
+    log.info("ranking written to %s/ranking (%d error records)", run,
+             result.error_records)
+    return result.rows
+
+
+def rank_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank every crawled page by five damped steps, lowest rank first.
+
+    Writes snapshots 0 to 5 and the 'rank TAB url' ranking text in a fresh
+    run folder, logs the error-record count and returns
+    (position, rank, url).
+    """
+    return _ranking_job(spark, folder, STANDARD)
+
+
+def rank_crawl_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking with the original job's link slots and divisor.
+
+    A page with one slot divides by zero and sends +Infinity, which spreads
+    one hop per step; such ranks sort last.
+    """
+    return _ranking_job(spark, folder, COMPAT)
+
+
+def rank_iterations(spark: SparkSession, folder: str,
+                    iterations: int = ITERATIONS,
+                    damping: float = DAMPING) -> DataFrame:
+    """Ranks after exactly ``iterations`` steps with damping ``damping``."""
+    if not 0.0 < damping < 1.0:
+        raise ValueError("damping must lie strictly between 0 and 1")
+    run = fresh_dir(spark, "rank-iterations")
+    got = ingest(_records(spark, folder), run)
+    final = rank_graph(got.graph, got.snapshot0, run, iterations, damping)
+    return final.ranks.select("url", "rank")
+
+
+def _per_step(spark: SparkSession, folder: str, mode: str,
+              stats: Callable[[int, DataFrame, DataFrame | None, Ranked | None],
+                              DataFrame | None],
+              ) -> DataFrame:
+    """Run five steps and union one statistics row per written snapshot.
+
+    ``stats(k, ranks_k, ranks_{k-1}, inputs)`` builds the lazy one-row frame
+    of step ``k`` over written snapshots only, so nothing is recomputed and
+    nothing passes through the driver.
+    """
+    run = fresh_dir(spark, f"rank-steps-{mode}")
+    got = ingest(_records(spark, folder), run, mode)
+    states: list[DataFrame] = []
+    final = rank_graph(got.graph, got.snapshot0, run,
+                       on_step=lambda k, df: states.append(df))
+    rows = [stats(k, states[k], states[k - 1] if k else None, final)
+            for k in range(len(states))]
+    rows = [r for r in rows if r is not None]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def rank_mass_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
+    """Total rank, rank on link-less pages and rank sent off the graph.
+
+    One row per snapshot 0 to 5. ``lost_share`` is what the next step sends
+    along links whose target is not a ranked page.
+    """
+    holder: dict[str, DataFrame] = {}
+
+    def stats(k, cur, _prev, inputs: Ranked):
+        if "lost" not in holder:
+            holder["lost"] = (
+                inputs.counts
+                .join(inputs.targets.select(F.col("url").alias("dst")),
+                      "dst", "left_anti")
+                .groupBy("src").agg(F.sum("n").alias("n")))
+        terms = R.mass_terms(cur, inputs.sources, holder["lost"])
+        return terms.select(F.lit(k).alias("iteration"), "*")
+
+    return _per_step(spark, folder, STANDARD, stats)
+
+
+def rank_change_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
+    """How far ranks moved at each of the five steps (no stopping rule)."""
+    def stats(k, cur, prev, _inputs):
+        if prev is None:
+            return None
+        return R.change_terms(prev, cur).select(
+            F.lit(k).alias("iteration"), "*")
+
+    return _per_step(spark, folder, STANDARD, stats)
+
+
+def compat_infinite_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ranked pages are infinite after each compat step."""
+    def stats(k, cur, _prev, inputs: Ranked):
+        if k == 0:
+            return None
+        senders = inputs.sources.agg(
+            F.count_if(F.col("divisor") == 0).alias("infinite_senders"))
+        inf = F.col("rank") == F.lit(R.INFINITY)
+        counts = cur.agg(
+            F.count_if(inf).alias("infinite_pages"),
+            F.count_if(~inf).alias("finite_pages"),
+            F.coalesce(F.sum(F.when(~inf, F.col("rank"))), F.lit(0.0))
+            .alias("finite_rank_sum"))
+        return counts.crossJoin(senders).select(
+            F.lit(k).alias("iteration"), "infinite_pages", "finite_pages",
+            "finite_rank_sum", "infinite_senders")
+
+    return _per_step(spark, folder, COMPAT, stats)
+
+
+def rank_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ranked page's rank under the standard and the compat divisor."""
+    records = _records(spark, folder)
+    ranks = {}
+    for mode in (STANDARD, COMPAT):
+        run = fresh_dir(spark, f"rank-compare-{mode}")
+        got = ingest(records, run, mode)
+        ranks[mode] = rank_graph(got.graph, got.snapshot0, run).ranks
+    both = ranks[STANDARD].select("url", F.col("rank").alias("rank_standard")) \
+        .join(ranks[COMPAT].select("url", F.col("rank").alias("rank_compat")),
+              "url", "full")
+    return both.withColumn("compat_infinite",
+                           F.col("rank_compat") == F.lit(R.INFINITY))
+
+
+def rank_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank every crawl segment on its own graph, all segments in one job.
+
+    The segment id is a key of every table, so each shuffle and join is
+    per (segment, url) and no driver loop over segments is needed.
+    """
+    run = fresh_dir(spark, "rank-by-segment")
+    result = run_ranking(_records(spark, folder), run, f"{run}/ranking",
+                         keys=["segment_id"])
+    return result.rows
+
+
+def write_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ranking text and read it back with line numbers.
+
+    The ranking is written to a fresh folder, so the refusal to overwrite
+    an existing one is exercised by :func:`run_ranking` itself.
+    """
+    run = fresh_dir(spark, "write-ranking")
+    path = f"{run}/ranking"
+    run_ranking(_records(spark, folder), run, path)
+    return read_ranking(spark, path)

@@ -144,15 +144,23 @@ def read_state_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def write_ranking(ordered: DataFrame, path: str) -> None:
+def write_ranking(ordered: DataFrame, path: str,
+                  groups: Sequence[str] = ()) -> None:
     """Write ``rank TAB url`` lines in the frame's partition order.
 
     ``ordered`` must come from :func:`sorted_checkpoint` so part files,
-    taken in name order, hold the lines in rank order. Fails without writing
-    if ``path`` exists.
+    taken in name order, hold the lines in rank order. With ``groups`` every
+    group value gets its own folder (``run_id=...``); the frame is already
+    sorted by the groups first, so the writer keeps the line order. Fails
+    without writing if ``path`` exists.
     """
-    ordered.select(F.concat_ws("\t", rank_text(F.col("rank")), "url")
-                   .alias("value")).write.mode("errorifexists").text(path)
+    groups = list(groups)
+    writer = ordered.select(
+        *groups, F.concat_ws("\t", rank_text(F.col("rank")), "url")
+        .alias("value")).write.mode("errorifexists")
+    if groups:
+        writer = writer.partitionBy(*groups)
+    writer.text(path)
 
 
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:
