@@ -65,3 +65,17 @@ def positioned(df: DataFrame, order: Sequence[str],
     """Sort once and number rows; returns (sorted rows, numbered rows)."""
     ordered = sorted_checkpoint(df, order, groups)
     return ordered, number_rows(ordered, name, groups)
+
+
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Place the columns of one-row aggregates side by side in one row.
+
+    The frames must have distinct column names. They are stacked and folded
+    with ``max``, which keeps each frame's single value, instead of being
+    joined.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    names = [c for f in frames for c in f.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in names])

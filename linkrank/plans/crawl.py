@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from linkrank import DAMPING, INITIAL_RANK, ITERATIONS
 from linkrank.operators import rank as R
 from linkrank.operators.graph import COMPAT, STANDARD, LinkGraph, ranked
-from linkrank.operators.order import positioned
+from linkrank.operators.order import one_row, positioned
 from linkrank.operators.parse import kept_captures
 from linkrank.session import fresh_dir, path_exists
 from linkrank.sources.state import read_ranking, write_ranking
@@ -279,7 +279,7 @@ def compat_infinite_ranks(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(~inf).alias("finite_pages"),
             F.coalesce(F.sum(F.when(~inf, F.col("rank"))), F.lit(0.0))
             .alias("finite_rank_sum"))
-        return counts.crossJoin(senders).select(
+        return one_row(counts, senders).select(
             F.lit(k).alias("iteration"), "infinite_pages", "finite_pages",
             "finite_rank_sum", "infinite_senders")
 
@@ -323,3 +323,21 @@ def write_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run}/ranking"
     run_ranking(_records(spark, folder), run, path)
     return read_ranking(spark, path)
+
+
+def rank_crawl_shards(spark: SparkSession, folder: str,
+                      max_files: int = 2,
+                      segment: int | None = None) -> DataFrame:
+    """The whole ranking over the first ``max_files`` shards of a segment.
+
+    As the original entry point does, the input is an explicit list of shard
+    files; it fails before writing anything when ``max_files`` is below 1 or
+    a requested shard is missing. ``segment`` defaults to the first segment
+    of the crawl.
+    """
+    from linkrank.plans.records import DEFAULT_SEGMENT, read_shards
+    chosen = read_shards(_records(spark, folder),
+                         DEFAULT_SEGMENT if segment is None else segment,
+                         max_files)
+    run = fresh_dir(spark, "rank-shards")
+    return run_ranking(chosen, run, f"{run}/ranking").rows
