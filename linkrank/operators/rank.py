@@ -32,6 +32,11 @@ from linkrank import DAMPING
 INFINITY = float("inf")
 
 
+def floor_rank(damping: float) -> float:
+    """``1 - damping`` without binary noise (0.15, not 0.15000000000000002)."""
+    return round(1.0 - damping, 12)
+
+
 def share_weight(n: Column, divisor: Column) -> Column:
     """Rank fraction a source sends over ``n`` links; +Infinity for divisor 0."""
     return F.when(divisor == 0, F.lit(INFINITY)).otherwise(
@@ -62,12 +67,15 @@ def step(ranks: DataFrame, edges: DataFrame, targets: DataFrame,
     """One synchronous ranking step: ``(1 - d) + d * inbound``."""
     keys = list(keys)
     sent = ranks.select(*keys, F.col("url").alias("src"), "rank")
+    weight = F.col("weight")
+    share = F.when(weight == F.lit(INFINITY), F.lit(INFINITY)) \
+        .otherwise(F.col("rank") * weight)
     inbound = (edges.join(sent, keys + ["src"])
                .groupBy(*keys, F.col("dst").alias("url"))
-               .agg(F.sum(F.col("rank") * F.col("weight")).alias("inbound")))
+               .agg(F.sum(share).alias("inbound")))
     return (targets.select(*keys, "url").join(inbound, keys + ["url"], "left")
             .select(*keys, "url",
-                    (F.lit(1.0 - damping) + F.lit(damping) *
+                    (F.lit(floor_rank(damping)) + F.lit(damping) *
                      F.coalesce("inbound", F.lit(0.0))).alias("rank")))
 
 
@@ -82,22 +90,22 @@ def iterate(ranks: DataFrame, edges: DataFrame, targets: DataFrame,
 
     ``store(k, df)`` must persist the state of step ``k`` reliably and return
     it read back; it is where snapshots are written. ``active(k)``, when
-    given, is a condition on the key columns: groups where it is false keep
-    their rank unchanged at step ``k`` (used to resume runs that stopped at
-    different iterations in one job).
+    given, is a condition on the key columns: only groups where it holds
+    take step ``k`` (and only their rows reach ``store``); the others keep
+    their rank. This resumes runs that stopped at different iterations in
+    one job.
     """
     if iterations < 0:
         raise ValueError("iterations must be at least 0")
     keys = list(keys)
     for k in range(first, first + iterations):
-        nxt = step(ranks, edges, targets, damping, keys)
-        if active is not None:
-            held = ranks.select(*keys, "url", F.col("rank").alias("held"))
-            nxt = nxt.join(held, keys + ["url"]).select(
-                *keys, "url",
-                F.when(active(k), F.col("rank")).otherwise(F.col("held"))
-                .alias("rank"))
-        ranks = store(k, nxt)
+        if active is None:
+            ranks = store(k, step(ranks, edges, targets, damping, keys))
+            continue
+        on = active(k)
+        moved = store(k, step(ranks.filter(on), edges.filter(on),
+                              targets.filter(on), damping, keys))
+        ranks = moved.unionByName(ranks.filter(~on))
     return ranks
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,3 +42,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def completed(spark: SparkSession, base: str, name: str) -> str | None:
+    """The folder ``base/name`` (or a retry of it) whose write finished.
+
+    A Parquet or text write leaves ``_SUCCESS`` only after its commit, so a
+    folder without it is a stopped attempt and is ignored.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    for status in fs.listStatus(root):
+        folder = status.getPath()
+        label = folder.getName()
+        if (label == name or label.startswith(f"{name}.retry-")) and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            return folder.toString()
+    return None
+
+
+def write_once(df: DataFrame, base: str, name: str,
+               partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet to ``base/name`` unless a finished copy exists.
+
+    Returns the finished table read back. A stopped earlier attempt is left
+    in place and the write goes to a new ``name.retry-...`` folder, so a
+    restarted job redoes only the steps that never finished.
+    """
+    spark = df.sparkSession
+    done = completed(spark, base, name)
+    if done is None:
+        target = f"{base}/{name}"
+        if path_exists(spark, target):
+            target = f"{target}.retry-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        done = target
+    return spark.read.parquet(done)

@@ -180,3 +180,35 @@ def read_ranking(spark: SparkSession, path: str) -> DataFrame:
         "line_no",
         F.substring("value", 1, tab - 1).cast("double").alias("rank"),
         F.substring("value", tab + 1, 1 << 30).alias("url"))
+
+
+def snapshot_counts(lines: DataFrame,
+                    snapshot: Sequence[str] = ("run_id", "iteration")
+                    ) -> DataFrame:
+    """Line, page and rejection counts of every snapshot in two aggregates.
+
+    Returns ``snapshot + (lines, pages, rejected, infinite_pages)``, where
+    ``pages`` and ``infinite_pages`` count what :func:`read_state` accepts
+    and ``rejected`` what :func:`rejected_lines` sets aside. Lines are first
+    grouped by (snapshot, url, line), which folds repeats before the shuffle.
+    """
+    snapshot = list(snapshot)
+    split = split_lines(lines)
+    per_line = split.groupBy(*snapshot, "url", "line", "reason").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.any_value("rank_text").alias("rank_text"))
+    readable = F.col("reason").isNull()
+    per_url = per_line.groupBy(
+        *snapshot, F.when(readable, F.col("url")).alias("url"),
+        readable.alias("readable")).agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+        F.any_value("rank_text").alias("rank_text"))
+    accepted = F.col("readable") & (F.col("versions") == 1)
+    return per_url.groupBy(*snapshot).agg(
+        F.sum("rows").cast("bigint").alias("lines"),
+        F.count_if(accepted).alias("pages"),
+        F.coalesce(F.sum(F.when(~accepted, F.col("rows"))), F.lit(0))
+        .cast("bigint").alias("rejected"),
+        F.count_if(accepted & (F.col("rank_text") == "Infinity"))
+        .alias("infinite_pages"))
