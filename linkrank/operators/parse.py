@@ -33,7 +33,7 @@ _NESTING_ROUNDS = 8
 
 
 @contextmanager
-def _last_key_wins(spark):
+def last_key_wins(spark):
     previous = spark.conf.get(_DUPLICATE_KEYS, None)
     spark.conf.set(_DUPLICATE_KEYS, "true")
     try:
@@ -85,7 +85,7 @@ def classify_records(records: DataFrame, json_col: str = "json") -> DataFrame:
     columns are kept, so callers can prune what they do not need.
     """
     spark = records.sparkSession
-    with _last_key_wins(spark):
+    with last_key_wins(spark):
         parsed = records.withColumn(
             "_v", F.expr(f"try_parse_json(`{json_col}`)")).withColumn(
             "_complete",

@@ -84,3 +84,35 @@ def write_once(df: DataFrame, base: str, name: str,
         writer.parquet(target)
         done = target
     return spark.read.parquet(done)
+
+
+def finished_folders(spark: SparkSession, base: str, prefix: str,
+                     marker: str = "_SUCCESS") -> list[str]:
+    """Finished folders under ``base`` whose name starts with ``prefix``.
+
+    A folder is finished when ``marker`` (a path inside it) exists.
+    Retries of one name (``name.retry-...``) count once. The list has one
+    entry per finished write, so its length is bounded by the number of
+    steps or batches, not by the data.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found: dict[str, str] = {}
+    for status in fs.listStatus(root):
+        folder = status.getPath()
+        name = folder.getName().split(".retry-")[0]
+        if name.startswith(prefix) and name not in found and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(folder, marker)):
+            found[name] = folder.toString()
+    return [found[n] for n in sorted(found)]
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote itself in the current run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+        .delete(hpath, True)

@@ -1 +1 @@
-"""Incremental ingest of crawl shard files with Structured Streaming."""
+"""Incremental ingest of arriving crawl shard files."""
