@@ -10,8 +10,6 @@ lookup inside generated code.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -19,11 +17,19 @@ from linkrank.functions.text import java_trim
 
 KEEP, DROP, ERROR = "keep", "drop", "error"
 
-# A repeated key in a document counts by its last occurrence. Spark applies
-# this setting when the parse expression is analysed, so it is switched on
-# only while the parse plan is built.
+# A repeated key in a document counts by its last occurrence. Spark reads
+# this setting whenever it resolves a parse expression -- also when it
+# re-resolves one side of a self-join -- so it is set on the session for as
+# long as it lives, not only while a plan is built.
 _DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+
+def last_key_wins(spark) -> None:
+    """Let JSON parsing on this session keep the last of repeated keys."""
+    if spark.conf.get(_DUPLICATE_KEYS, "false") != "true":
+        spark.conf.set(_DUPLICATE_KEYS, "true")
+
+
 # JSON string literal, written with possessive quantifiers so long strings
 # cannot exhaust the regex engine's stack.
 _STRING_LITERAL = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -32,19 +38,6 @@ _INNER_GROUP = r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]"
 _NESTING_ROUNDS = 8
 
 
-@contextmanager
-def last_key_wins(spark):
-    previous = spark.conf.get(_DUPLICATE_KEYS, None)
-    spark.conf.set(_DUPLICATE_KEYS, "true")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_DUPLICATE_KEYS)
-        else:
-            spark.conf.set(_DUPLICATE_KEYS, previous)
-
-
 def _one_object_document(text: Column) -> Column:
     """True when the text is a single JSON value with an object root.
 
@@ -84,13 +77,11 @@ def classify_records(records: DataFrame, json_col: str = "json") -> DataFrame:
     the document has no links field). Error rows carry nulls. All input
     columns are kept, so callers can prune what they do not need.
     """
-    spark = records.sparkSession
-    with last_key_wins(spark):
-        parsed = records.withColumn(
-            "_v", F.expr(f"try_parse_json(`{json_col}`)")).withColumn(
-            "_complete",
-            F.col("_v").isNotNull() & _one_object_document(F.col(json_col)))
-        parsed = parsed.select("*")
+    last_key_wins(records.sparkSession)
+    parsed = records.withColumn(
+        "_v", F.expr(f"try_parse_json(`{json_col}`)")).withColumn(
+        "_complete",
+        F.col("_v").isNotNull() & _one_object_document(F.col(json_col)))
 
     fields = parsed.withColumns({
         "_disp": _variant("try_variant_get(_v, '$.disposition', 'variant')"),

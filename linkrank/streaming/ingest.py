@@ -46,12 +46,12 @@ def shard_stream(spark: SparkSession, landing: str,
 
 def _run(writer, spark: SparkSession, checkpoint: str,
          until_idle: bool = True):
-    """Start a stream (with the parse settings it was planned with)."""
+    """Start a stream; parsing keeps the last of repeated JSON keys."""
     writer = writer.option("checkpointLocation", checkpoint)
     if until_idle:
         writer = writer.trigger(availableNow=True)
-    with last_key_wins(spark):
-        query = writer.start()
+    last_key_wins(spark)
+    query = writer.start()
     if until_idle:
         query.awaitTermination()
     return query
