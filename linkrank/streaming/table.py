@@ -125,6 +125,8 @@ class GraphStateTable:
                 self.log_rows().select("segment_id", "shard").distinct(),
                 ["segment_id", "shard"], "left_anti")
         records = records.select("url", "json", "segment_id", "shard")
+        if records.isEmpty():
+            return False
         observed = Observation(f"upsert-{uuid.uuid4().hex[:8]}")
         kept = kept_captures(records, observation=observed)
         new = self._bucket(graph_table(kept))
