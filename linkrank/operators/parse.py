@@ -30,28 +30,27 @@ def last_key_wins(spark) -> None:
         spark.conf.set(_DUPLICATE_KEYS, "true")
 
 
-# JSON string literal, written with possessive quantifiers so long strings
-# cannot exhaust the regex engine's stack.
-_STRING_LITERAL = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# An innermost object or array once string literals are gone.
-_INNER_GROUP = r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]"
-_NESTING_ROUNDS = 8
-
-
-def _one_object_document(text: Column) -> Column:
-    """True when the text is a single JSON value with an object root.
-
-    Spark's parser accepts a valid prefix and ignores what follows it, so the
-    rest of the text is checked here: strings are collapsed, innermost groups
-    are folded to an atom a fixed number of times, and exactly one atom must
-    remain. Documents nested deeper than the folding rounds are left to the
-    parser.
-    """
-    folded = F.regexp_replace(text, _STRING_LITERAL, '"')
-    for _ in range(_NESTING_ROUNDS):
-        folded = F.regexp_replace(folded, _INNER_GROUP, "0")
-    return text.rlike(r"^[ \t\n\r]*\{") & (
-        folded.rlike(r"[\[{]") | folded.rlike(r"^[ \t\n\r]*0[ \t\n\r]*$"))
+# The document is parsed inside a two-element array that ends with this
+# marker (written as a JSON escape). Spark's parser stops after a valid
+# prefix and ignores the rest, so a document followed by anything -- text,
+# another value, a closing bracket -- fails to parse, leaves the marker out
+# of place, or adds elements.
+_END_MARKER = "\x00end-of-record"
+_END_MARKER_JSON = ',"\\u0000end-of-record"]'
+
+
+def _wrapped(text: Column) -> Column:
+    """Parse ``[<text>,<marker>]`` once; element 0 is the document."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(_END_MARKER_JSON)))
+
+
+def _one_object_document(text: Column, wrapped: Column) -> Column:
+    """True when the text is a single JSON value with an object root."""
+    marker = F.try_variant_get(wrapped, "$[1]", "string")
+    return (wrapped.isNotNull()
+            & F.coalesce(marker == _END_MARKER, F.lit(False))
+            & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+            & text.rlike(r"^[ \t\n\r]*\{"))
 
 
 def _variant(expr: str) -> Column:
@@ -78,10 +77,10 @@ def classify_records(records: DataFrame, json_col: str = "json") -> DataFrame:
     columns are kept, so callers can prune what they do not need.
     """
     last_key_wins(records.sparkSession)
-    parsed = records.withColumn(
-        "_v", F.expr(f"try_parse_json(`{json_col}`)")).withColumn(
-        "_complete",
-        F.col("_v").isNotNull() & _one_object_document(F.col(json_col)))
+    parsed = records.withColumn("_w", _wrapped(F.col(json_col))).withColumns({
+        "_v": F.try_variant_get("_w", "$[0]", "variant"),
+        "_complete": _one_object_document(F.col(json_col), F.col("_w")),
+    }).drop("_w")
 
     fields = parsed.withColumns({
         "_disp": _variant("try_variant_get(_v, '$.disposition', 'variant')"),

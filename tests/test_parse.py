@@ -32,6 +32,10 @@ CASES = [
      '"links":null}}', "drop", None),
     ("truncated", '{"disposition":', "error", None),
     ("trailing text", OK("[]") + " x", "error", None),
+    ("trailing bracket", OK("[]") + "]", "error", None),
+    ("second value", OK("[]") + ", 5", "error", None),
+    ("two documents", OK("[]") + OK("[]"), "error", None),
+    ("trailing space", OK("[]") + " \n", "keep", []),
     ("array root", "[1]", "error", None),
     ("empty", "", "error", None),
     ("null disposition", '{"disposition":null}', "error", None),
