@@ -159,3 +159,13 @@ def read_crawl_shards(spark: SparkSession, folder: str,
     """url, json and shard of the first ``max_files`` shards of a segment."""
     return read_shards(_records(spark, folder), segment, max_files) \
         .select("url", "json", "shard")
+
+
+# DuckDB SQL over the crawl_records table: groups of identical rows that
+# occur more than once, with their number of copies.
+REPEATED_RECORDS_SQL = """
+SELECT url, json, segment_id, shard, count(*) AS copies
+FROM crawl_records
+GROUP BY url, json, segment_id, shard
+HAVING count(*) >= 2
+"""
