@@ -26,16 +26,39 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import LinkGraph, adjacency, graph_table
-from linkrank.operators.parse import kept_captures
+from linkrank.operators.graph import LinkGraph, adjacency
+from linkrank.operators.parse import DROP, ERROR, classify_records, clean_links
 from linkrank.session import finished_folders, path_exists, remove_own
 
 LOG_SCHEMA = "tag STRING, segment_id BIGINT, shard INT, errors BIGINT"
 
 
+def _graph_and_errors(records: DataFrame) -> DataFrame:
+    """Graph-table rows of crawl records plus one row counting errors.
+
+    Kept records give the rows of :func:`~linkrank.operators.graph.
+    graph_table`; records that fail to parse fall into the group with a
+    null source (page URLs are never null), so one aggregate over one parse
+    yields both the graph and the error counter.
+    """
+    none = F.array(F.lit(None).cast("string"))
+    classified = classify_records(records).filter(F.col("outcome") != DROP)
+    failed = F.col("outcome") == ERROR
+    links = clean_links(F.col("hrefs"))
+    rows = classified.select(
+        F.when(~failed, F.col("url")).alias("src"),
+        F.explode(F.when(failed, none).otherwise(F.concat(none, links)))
+        .alias("dst"),
+        F.when(failed, F.lit(0)).otherwise(F.size(links)).alias("k"))
+    return rows.groupBy("src", "dst").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("dst").isNull(), F.col("k"))).cast("int")
+        .alias("n_links"))
+
+
 class GraphStateTable:
     """Bucketed graph table under ``path`` with its update log."""
 
@@ -127,17 +150,17 @@ class GraphStateTable:
         records = records.select("url", "json", "segment_id", "shard")
         if records.isEmpty():
             return False
-        observed = Observation(f"upsert-{uuid.uuid4().hex[:8]}")
-        kept = kept_captures(records, observation=observed)
-        new = self._bucket(graph_table(kept))
+        new = self._bucket(_graph_and_errors(records))
         stage = f"{self.staging}/tag={tag}"
         if path_exists(self.spark, stage):
             stage = f"{stage}.retry-{uuid.uuid4().hex[:8]}"
         new.write.mode("errorifexists").parquet(f"{stage}/new")
-        new = self.spark.read.parquet(f"{stage}/new")
-        errors = int(observed.get.get("error_records") or 0)
+        staged = self.spark.read.parquet(f"{stage}/new")
+        errors = staged.filter(F.col("src").isNull()).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("errors")).first()["errors"]
+        new = staged.filter(F.col("src").isNotNull())
         shards = records.select("segment_id", "shard").distinct() \
-            .withColumns({"tag": F.lit(tag), "errors": F.lit(errors)})
+            .withColumns({"tag": F.lit(tag), "errors": F.lit(int(errors))})
 
         touched = [r["bucket"] for r in
                    new.select("bucket").distinct().collect()]
