@@ -47,12 +47,15 @@ def _graph_and_errors(records: DataFrame) -> DataFrame:
     none = F.array(F.lit(None).cast("string"))
     classified = classify_records(records).filter(F.col("outcome") != DROP)
     failed = F.col("outcome") == ERROR
-    links = clean_links(F.col("hrefs"))
-    rows = classified.select(
+    # Links are computed once per record in a projection; the explode below
+    # reads the column instead of re-evaluating the parse expressions.
+    prepared = classified.select(
         F.when(~failed, F.col("url")).alias("src"),
-        F.explode(F.when(failed, none).otherwise(F.concat(none, links)))
-        .alias("dst"),
-        F.when(failed, F.lit(0)).otherwise(F.size(links)).alias("k"))
+        F.when(failed, F.array().cast("array<string>"))
+        .otherwise(clean_links(F.col("hrefs"))).alias("links"))
+    rows = prepared.select(
+        "src", F.explode(F.concat(none, "links")).alias("dst"),
+        F.size("links").alias("k"))
     return rows.groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("dst").isNull(), F.col("k"))).cast("int")
