@@ -205,10 +205,13 @@ def graph_table(kept: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     records into independent graphs.
     """
     keys = list(keys)
+    # explode_outer: a plain explode would get an inferred size filter that
+    # the optimizer pushes into (and re-evaluates in) the JSON parse. The
+    # array is never empty, so both give the same rows.
     rows = kept.select(
         *keys, F.col("url").alias("src"),
-        F.explode(F.concat(F.array(F.lit(None).cast("string")), "links"))
-        .alias("dst"),
+        F.explode_outer(F.concat(F.array(F.lit(None).cast("string")),
+                                 "links")).alias("dst"),
         F.size("links").alias("k"))
     return rows.groupBy(*keys, "src", "dst").agg(
         F.count(F.lit(1)).alias("n"),

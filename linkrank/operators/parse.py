@@ -161,9 +161,24 @@ def kept_captures(records: DataFrame, keep_hrefs: bool = False,
     dropped = ["json", "outcome", "disposition", "content_type"]
     if not keep_hrefs:
         dropped.append("hrefs")
-    return (classified.filter(F.col("outcome") == KEEP)
-            .withColumn("links", clean_links(F.col("hrefs")))
-            .drop(*dropped))
+    return only_kept(classified.withColumn(
+        "links", F.when(F.col("outcome") == KEEP,
+                        clean_links(F.col("hrefs"))))).drop(*dropped)
+
+
+def only_kept(classified: DataFrame) -> DataFrame:
+    """Rows of classified records whose outcome is 'keep'.
+
+    A plain filter on the outcome would be pushed below the projections that
+    compute it, so every document would be parsed once for the filter and
+    once more for the columns. Here the outcome becomes a one-element array,
+    exploded with ``explode_outer`` (which, unlike ``explode``, gets no
+    inferred filter pushed into the parse), and the rows are selected on the
+    exploded value, a filter the optimizer cannot move below the explode.
+    """
+    flag = F.array(F.col("outcome") == KEEP)
+    return (classified.withColumn("_keep", F.explode_outer(flag))
+            .filter(F.col("_keep")).drop("_keep"))
 
 
 def error_records(records: DataFrame) -> DataFrame:

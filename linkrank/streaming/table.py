@@ -30,11 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import LinkGraph, adjacency
-from linkrank.operators.parse import DROP, ERROR, classify_records, clean_links
+from linkrank.operators.parse import ERROR, KEEP, classify_records, clean_links
 from linkrank.session import finished_folders, path_exists, remove_own
 
 LOG_SCHEMA = "tag STRING, segment_id BIGINT, shard INT, errors BIGINT"
 
+# Link target standing for a dropped record while rows are aggregated; no
+# kept link can equal it, since trimming removes a leading U+0000.
+_DROPPED = "\x00dropped"
+
 
 def _graph_and_errors(records: DataFrame) -> DataFrame:
     """Graph-table rows of crawl records plus one row counting errors.
@@ -45,17 +49,21 @@ def _graph_and_errors(records: DataFrame) -> DataFrame:
     yields both the graph and the error counter.
     """
     none = F.array(F.lit(None).cast("string"))
-    classified = classify_records(records).filter(F.col("outcome") != DROP)
-    failed = F.col("outcome") == ERROR
-    # Links are computed once per record in a projection; the explode below
-    # reads the column instead of re-evaluating the parse expressions.
-    prepared = classified.select(
-        F.when(~failed, F.col("url")).alias("src"),
-        F.when(failed, F.array().cast("array<string>"))
-        .otherwise(clean_links(F.col("hrefs"))).alias("links"))
+    outcome = F.col("outcome")
+    # One projection per record, with no filter in front of it: a filter on
+    # the outcome would parse every document a second time. Dropped records
+    # go to a marker group that is removed after the aggregate.
+    prepared = classify_records(records).select(
+        F.when(outcome == KEEP, F.col("url")).alias("src"),
+        F.when(outcome == KEEP, clean_links(F.col("hrefs")))
+        .when(outcome == ERROR, F.array().cast("array<string>"))
+        .alias("links"))
+    targets = F.when(F.col("links").isNull(), F.array(F.lit(_DROPPED))) \
+        .otherwise(F.concat(none, "links"))
     rows = prepared.select(
-        "src", F.explode(F.concat(none, "links")).alias("dst"),
-        F.size("links").alias("k"))
+        "src", F.explode_outer(targets).alias("dst"),
+        F.coalesce(F.size("links"), F.lit(0)).alias("k"))
+    rows = rows.filter(F.col("dst").isNull() | (F.col("dst") != _DROPPED))
     return rows.groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("dst").isNull(), F.col("k"))).cast("int")
