@@ -269,3 +269,86 @@ SELECT run_id,
        rank, url
 FROM accepted
 """
+
+
+# DuckDB SQL over rank_lines: every line split at its first two tabs and
+# judged by the reader's rules (readable rank text; one distinct readable
+# line per url and snapshot).
+_JUDGED_LINES_SQL = r"""
+WITH cut AS (
+  SELECT run_id, iteration, line, strpos(line, chr(9)) AS t1 FROM rank_lines
+), rest AS (
+  SELECT run_id, iteration, line, t1,
+         CASE WHEN t1 > 0 THEN substr(line, 1, t1 - 1) END AS url,
+         CASE WHEN t1 > 0 THEN substr(line, t1 + 1) END AS tail
+  FROM cut
+), fields AS (
+  SELECT run_id, iteration, line, url,
+         CASE WHEN strpos(tail, chr(9)) > 0
+              THEN substr(tail, 1, strpos(tail, chr(9)) - 1)
+              ELSE tail END AS rank_text,
+         CASE WHEN strpos(tail, chr(9)) > 0
+              THEN substr(tail, strpos(tail, chr(9)) + 1) END AS links_text,
+         t1 > 0 AND coalesce(regexp_full_match(RANK_TEXT,
+           '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity'),
+           false) AS readable
+  FROM rest
+), versions AS (
+  SELECT run_id, iteration, url, count(DISTINCT line) AS n
+  FROM fields WHERE readable GROUP BY run_id, iteration, url
+), judged AS (
+  SELECT f.*, f.readable AND v.n = 1 AS accepted
+  FROM fields f LEFT JOIN versions v
+    ON f.run_id = v.run_id AND f.iteration = v.iteration AND f.url = v.url
+)
+""".replace("RANK_TEXT",
+            "CASE WHEN strpos(tail, chr(9)) > 0 "
+            "THEN substr(tail, 1, strpos(tail, chr(9)) - 1) ELSE tail END")
+
+# Accepted pages of every snapshot with their rank and links.
+READ_RANK_STATE_SQL = _JUDGED_LINES_SQL + """
+SELECT run_id, iteration, url,
+       CAST(any_value(rank_text) AS DOUBLE) AS rank,
+       list_filter(string_split(coalesce(any_value(links_text), ''), ','),
+                   lambda x: x <> '') AS links
+FROM judged WHERE accepted
+GROUP BY run_id, iteration, url
+"""
+
+# Line, page, rejection and infinity counts per snapshot, with completeness
+# from the run log.
+SNAPSHOT_INVENTORY_SQL = _JUDGED_LINES_SQL + """
+SELECT j.run_id, j.iteration, count(*) AS lines,
+       count(DISTINCT CASE WHEN j.accepted THEN j.url END) AS pages,
+       count(*) FILTER (WHERE NOT j.accepted) AS rejected,
+       count(DISTINCT CASE WHEN j.accepted
+             AND CAST(j.rank_text AS DOUBLE) = 'Infinity'::DOUBLE
+             THEN j.url END) AS infinite_pages,
+       CASE WHEN any_value(r.last_complete) IS NULL THEN NULL
+            ELSE j.iteration <= any_value(r.last_complete) END AS complete
+FROM judged j LEFT JOIN rank_runs r ON j.run_id = r.run_id
+GROUP BY j.run_id, j.iteration
+"""
+
+# One standard step from each run's last complete snapshot.
+RANK_STEP_SQL = _JUDGED_LINES_SQL + """
+, state AS (
+  SELECT j.run_id, r.last_complete, j.url,
+         CAST(any_value(j.rank_text) AS DOUBLE) AS rank,
+         list_filter(string_split(coalesce(any_value(j.links_text), ''), ','),
+                     lambda x: x <> '') AS links
+  FROM judged j JOIN rank_runs r
+    ON j.run_id = r.run_id AND j.iteration = r.last_complete
+  WHERE j.accepted AND starts_with(j.url, 'http')
+  GROUP BY j.run_id, r.last_complete, j.url
+), edges AS (
+  SELECT run_id, rank, len(links) AS d, unnest(links) AS dst FROM state
+), inbound AS (
+  SELECT e.run_id, e.dst AS url, sum(e.rank / e.d) AS s
+  FROM edges e JOIN state t ON t.run_id = e.run_id AND t.url = e.dst
+  GROUP BY e.run_id, e.dst
+)
+SELECT s.run_id, CAST(s.last_complete + 1 AS INTEGER) AS iteration, s.url,
+       0.15 + 0.85 * coalesce(i.s, 0) AS rank, s.links
+FROM state s LEFT JOIN inbound i ON i.run_id = s.run_id AND i.url = s.url
+"""

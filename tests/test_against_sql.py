@@ -39,3 +39,15 @@ def test_ordered_last_complete_snapshot(spark, data_dir, scale):
            .collect()]
     want = duck(folder, state_jobs.ORDERED_LAST_COMPLETE_SNAPSHOT_SQL)
     assert same_rows(got, want)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job, sql", [
+    (state_jobs.read_rank_state, state_jobs.READ_RANK_STATE_SQL),
+    (state_jobs.snapshot_inventory, state_jobs.SNAPSHOT_INVENTORY_SQL),
+    (state_jobs.rank_step, state_jobs.RANK_STEP_SQL),
+])
+def test_state_jobs_against_sql(spark, data_dir, scale, job, sql):
+    folder = f"{data_dir}/{scale}"
+    got = [tuple(r) for r in job(spark, folder).collect()]
+    assert same_rows(got, duck(folder, sql))
