@@ -17,11 +17,24 @@ def duck(folder, sql):
 
 
 def same_rows(got, want):
+    """Equal multisets of rows, with doubles equal to a relative 1e-9.
+
+    Rows are ordered by their non-double fields, so two sums of the same
+    shares added in another order still line up and compare as close.
+    """
     def key(row):
-        return tuple("" if v is None else
-                     (round(v, 9) if isinstance(v, float) and
-                      not math.isinf(v) else v) for v in row)
-    return sorted(map(key, got)) == sorted(map(key, want))
+        return tuple("" if v is None else ("~" if isinstance(v, float) else v)
+                     for v in row)
+
+    def close(a, b):
+        if isinstance(a, float) and isinstance(b, float):
+            return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+        return a == b
+
+    got, want = sorted(got, key=key), sorted(want, key=key)
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(close(a, b) for a, b in zip(g, w))
+        for g, w in zip(got, want))
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
