@@ -15,6 +15,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from linkrank.functions.text import escape_java, http_page, java_trim
 from linkrank.operators.graph import COMPAT, STANDARD, LinkGraph, adjacency, \
@@ -127,6 +128,27 @@ def in_degree(spark: SparkSession, folder: str) -> DataFrame:
     return _targets(_edges(_ingested(spark, folder, "in-degree")))
 
 
+TOP_LINKED = 100
+
+
+def top_linked_pages(spark: SparkSession, folder: str,
+                     k: int = TOP_LINKED) -> DataFrame:
+    """The ``k`` most linked-to targets: a top-k report of the link graph.
+
+    Targets are ordered by link occurrences, then distinct sources, then
+    target text; ``position`` counts from 1. The per-target counts are one
+    partial-then-final aggregate; the top ``k`` is taken per partition and
+    merged, so no more than ``k`` rows per partition leave the aggregate.
+    """
+    targets = _targets(_edges(_ingested(spark, folder, "top-linked")))
+    top = targets.orderBy(F.col("in_links").desc(), F.col("sources").desc(),
+                          "target").limit(k)
+    order = Window.orderBy(F.col("in_links").desc(), F.col("sources").desc(),
+                           "target")
+    return top.select(F.row_number().over(order).cast("int").alias("position"),
+                      "target", "in_links", "sources", "ranked")
+
+
 def uncrawled_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Link targets that are not ranked pages: where rank is lost."""
     targets = _targets(_edges(_ingested(spark, folder, "uncrawled-targets")))

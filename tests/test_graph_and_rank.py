@@ -147,3 +147,28 @@ def test_kept_captures_counts_exact_repeats(spark):
     graph = LinkGraph(LinkGraph.aggregate(kept))
     assert adjacency(graph.pages, graph.counts).collect()[0]["links"] == \
         ["a", "a", "a"]
+
+
+def test_top_linked_pages_matches_brute_force_on_odd_table(spark, data_dir):
+    from collections import Counter
+
+    from linkrank.plans.graph_jobs import top_linked_pages
+
+    table = _odd(spark, data_dir)
+    pages, _ = brute_force.ingest(
+        (r["url"], r["json"]) for r in table.select("url", "json").collect())
+    links, sources = Counter(), {}
+    for url, targets in pages.items():
+        if url.startswith("http"):
+            for t in targets:
+                links[t] += 1
+                sources.setdefault(t, set()).add(url)
+    order = sorted(links, key=lambda t: (-links[t], -len(sources[t]),
+                                         t.encode("utf-8")))
+    k = 7
+    want = [(i + 1, t, links[t], len(sources[t]),
+             t.startswith("http") and t in pages)
+            for i, t in enumerate(order[:k])]
+    got = [tuple(r) for r in
+           top_linked_pages(spark, f"{data_dir}/odd", k).collect()]
+    assert got == want
