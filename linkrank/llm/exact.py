@@ -52,15 +52,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .join(F.broadcast(repeated), "_slot", "left")
             .select(id_col, *carry, digest).checkpoint())
 
-    groups = (rows.where(F.col("_digest").isNotNull()).groupBy("_digest")
-              .agg(F.min(id_col).alias("_first"), F.count("*").alias("_rows"))
-              .where("_rows > 1"))
-    grouped = F.col("_rows").isNotNull()
-    keep_id = F.when(grouped, F.col("_first")).otherwise(F.col(id_col))
-    return rows.join(groups, "_digest", "left").select(
-        id_col, *carry, keep_id.alias("keep_id"),
-        F.coalesce("_rows", F.lit(1)).cast("long").alias("group_size"),
-        F.col(id_col).eqNullSafe(keep_id).alias("kept"))
+    alike = rows.where(F.col("_digest").isNotNull())
+    groups = alike.groupBy("_digest").agg(
+        F.min(id_col).alias("keep_id"), F.count("*").alias("group_size"))
+    alone = rows.where(F.col("_digest").isNull()).withColumns(
+        {"keep_id": F.col(id_col), "group_size": F.lit(1).cast("long")})
+    return alike.join(groups, "_digest").unionByName(alone).select(
+        id_col, *carry, "keep_id", "group_size",
+        F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"))
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
