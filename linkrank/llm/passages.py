@@ -20,8 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.llm.shared import ALONE, Names, Parcel, byte_values, compare, text_bytes
-from linkrank.llm.suffixes import parts, whole_texts
+from linkrank.llm.shared import ALONE, Names, Parcel, byte_values, compare, parts, text_bytes
 from linkrank.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -31,6 +30,12 @@ _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _NONE = np.uint64(2 ** 64 - 1)
 
 
+def whole_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Two independent hashes of each text."""
+    digests = [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in pairwise(offsets)]
+    return np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2).T
+
+
 def word_names(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word of all texts, and the number of its text."""
     names, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -95,8 +100,7 @@ class _Chunk:
         """Windows whose smallest group occurs elsewhere, outside of copies."""
         parcel = self.groups_parcel()
         owners = parcel.owners(1, answers)[parcel.where]
-        elsewhere = ((owners != ALONE) | (np.bincount(parcel.where) > 1)[parcel.where]
-                     )[len(self.whole):]
+        elsewhere = ((owners != ALONE) | parcel.repeated())[len(self.whole):]
         owners = owners[:len(self.whole)]
         self.copy = self.copy | ((owners != ALONE) & (owners < chunk))
         self.starts = np.zeros(0, np.int64)
@@ -106,10 +110,8 @@ class _Chunk:
             found = sliding(followed, self.window - self.group + 1, np.minimum) == self.least
             self.starts = np.flatnonzero(
                 found & self.valid & ~self.copy[self.text[:len(self.valid)]])
-        sums = np.append(np.uint64(0), np.cumsum(self.words ^ self.words >> np.uint64(31)))
-        other = (sums[self.starts + self.window] - sums[self.starts]) >> np.uint64(16) \
-            if len(self.starts) else np.zeros(0, np.uint64)
-        return Parcel(self.named.of(self.starts, self.window), other % np.uint64(self.slots))
+        return Parcel(self.named.of(self.starts, self.window),
+                      self.named.slots(self.starts, self.window, self.slots))
 
 
 def _parse(chunk: int, table: pa.Table, slots: int, answers: pa.Table, window: int) -> pa.Table:

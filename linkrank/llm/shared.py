@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ALONE = -1
+#: Bytes hashed at once, unless one text is longer.
+PART_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 #: A random number for each byte value.
 _BYTES = np.random.default_rng(2024).integers(0, 2 ** 64, 256, np.uint64)
@@ -46,6 +48,7 @@ class Names:
         up, self._down = _powers(size)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * up[:len(values)], out=self._sums[1:])
+        self._values = values
 
     def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         name = (self._sums[start + length] - self._sums[start]) * self._down[start]
@@ -53,6 +56,10 @@ class Names:
         name *= np.uint64(0xD6E8FEB86659FD93)
         return name ^ name >> np.uint64(29)
 
+    def slots(self, start: np.ndarray, length: np.ndarray | int, count: int) -> np.ndarray:
+        sums = np.append(np.uint64(0), np.cumsum(self._values ^ self._values >> np.uint64(31)))
+        return ((sums[start + length] - sums[start]) >> np.uint64(16)) % np.uint64(count)
+
 
 def byte_values(data: np.ndarray) -> np.ndarray:
     """Random numbers that stand for the bytes of a text."""
@@ -67,15 +74,28 @@ def text_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
+def parts(offsets: np.ndarray) -> list[tuple[int, int]]:
+    """Runs of texts with about PART_BYTES bytes."""
+    cuts, first = [], 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PART_BYTES)))
+        last = min(last, len(offsets) - 1)
+        cuts.append((first, last))
+        first = last
+    return cuts
+
+
 def document_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
     """``chunk``, ``id`` and ``text`` of all documents, and the number of slots.
 
+    There are four chunks to a slot, as a chunk's texts take more memory.
+
     Chunks are ranges of ids, so an id in an earlier chunk is smaller. Null
     ids count as the largest.
     """
-    slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [k / (2 * slots) for k in range(1, 2 * slots)]
-    bounds = np.unique(docs.approxQuantile("doc_id", shares, 0.1 / slots))
+    slots = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
+    shares = [k / (4 * slots) for k in range(1, 4 * slots)]
+    bounds = np.unique(docs.approxQuantile("doc_id", shares, 0.05 / slots))
 
     @F.pandas_udf("int")
     def chunk(ids: pd.Series) -> pd.Series:
@@ -88,10 +108,8 @@ def document_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
 class Parcel:
     """The distinct names of a chunk, sorted by slot and name.
 
-    ``slot`` should come from a second, independent hash: names are compared
-    within a slot only, which makes chance matches rarer the more slots a
-    corpus needs. ``first`` is where each name occurs first, and ``where``
-    leads from each occurrence to its name.
+    ``first`` is where each name occurs first, and ``where`` leads from each
+    occurrence to its name.
     """
 
     def __init__(self, names: np.ndarray, slots: np.ndarray):
@@ -103,6 +121,10 @@ class Parcel:
         self.where = np.empty(len(order), np.int64)
         self.where[order] = np.cumsum(new) - 1
 
+    def repeated(self) -> np.ndarray:
+        """Whether each occurrence has another one in this chunk."""
+        return np.bincount(self.where, minlength=len(self.first))[self.where] > 1
+
     def send(self, number: int, chunk: int) -> pa.Table:
         """Rows of SENT, one for each slot."""
         slots, starts = np.unique(self.slots, return_index=True)

@@ -6,34 +6,39 @@ equal strings the cover holds a common part. First only the parts at cover
 places are named and ranked, one bucket of names at a time. Where the cover's
 ranks tie, the suffixes around are compared to their full length in a second
 round, again by buckets. Memory is bounded by a bucket or a chunk of documents.
+
+Copies would repeat that work for each of their suffixes. So neighbouring
+suffixes also form blocks that begin where the text itself says so, and blocks
+that are equal as a whole send only the suffixes of the first.
 """
 
 from __future__ import annotations
 
 import hashlib
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.llm.shared import ALONE, Names, Parcel, byte_values, compare, text_bytes
+from linkrank.llm.shared import ALONE, Names, Parcel, byte_values, compare, parts, text_bytes
 from linkrank.sources.tables import read_table
 
 LENGTH = 400
-#: Bytes hashed at once, unless one text is longer.
-PART_BYTES = 1 << 20
+#: Blocks of suffixes begin where a hash of eight bytes has this many leading zeros.
+CUT_BITS = 7
 
 
 def difference_cover(length: int) -> tuple[int, np.ndarray]:
     """A period, and places in it whose differences yield every number below it.
 
     Uses the Colbourn-Ling construction with the largest period that leaves a
-    common part of at least an eighth of ``length``.
+    common part of at least half of ``length``, which passages shorter than
+    that never share.
     """
     r = 0
-    while 24 * (r + 1) ** 2 + 36 * (r + 1) + 13 <= length - length // 8:
+    while 24 * (r + 1) ** 2 + 36 * (r + 1) + 13 <= length // 2:
         r += 1
     steps = [1] * r + [r + 1] + [2 * r + 1] * r + [4 * r + 3] * (2 * r + 1) \
         + [2 * r + 2] * (r + 1) + [1] * r
@@ -41,102 +46,100 @@ def difference_cover(length: int) -> tuple[int, np.ndarray]:
     return (period, np.array([0, *accumulate(steps)])) if period <= length else (1, np.array([0]))
 
 
-def parts(offsets: np.ndarray) -> list[tuple[int, int]]:
-    """Runs of texts with about PART_BYTES bytes."""
-    cuts, first = [], 0
-    while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PART_BYTES)))
-        last = min(last, len(offsets) - 1)
-        cuts.append((first, last))
-        first = last
-    return cuts
-
-
-def whole_texts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent hashes of each text."""
-    digests = [hashlib.blake2b(data[a:b], digest_size=16).digest()
-               for a, b in zip(offsets[:-1], offsets[1:])]
-    return tuple(np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2).T)
-
-
-def _cover_names(data: np.ndarray, offsets: np.ndarray, length: int
-                 ) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the difference cover in all texts, and the names of their parts."""
-    period, cover = difference_cover(length)
-    size, places, names = length - period + 1, [], []
-    for first, last in parts(offsets):
-        begin, found = offsets[first], Names(byte_values(data[offsets[first]:offsets[last]]))
-        at = [(np.arange(0, b - a - size + 1, period)[:, None] + cover).ravel() + a
-              for a, b in zip(offsets[first:last], offsets[first + 1:last + 1]) if b - a >= length]
-        ends = [b for a, b in zip(offsets[first:last], offsets[first + 1:last + 1])
-                if b - a >= length]
-        at = [place[place + size <= end] for place, end in zip(at, ends)]
-        places += at
-        if at:
-            names.append(found.of(np.concatenate(at) - begin, size))
-    return (np.concatenate(places), np.concatenate(names)) if names else \
-        (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-
-
-def _first_round(texts: pa.Table, slots: int, length: int):
-    """Parcel of whole texts and of the cover's parts in distinct texts."""
-    data, offsets = text_bytes(texts["text"])
-    whole, other = whole_texts(data, offsets)
-    _, first, where = np.unique(whole, return_index=True, return_inverse=True)
-    distinct = np.isin(np.arange(len(whole)), first)
-    places, names = _cover_names(data, offsets, length)
-    kept = distinct[np.searchsorted(offsets, places, "right") - 1]
-    places, names = places[kept], names[kept]
-    parcel = Parcel(np.concatenate([whole, names]),
-                    np.concatenate([other, names >> np.uint64(20)]) % np.uint64(slots))
-    return data, offsets, distinct, np.bincount(where)[where] > 1, places, parcel
-
-
-def _open_suffixes(chunk: int, texts: pa.Table, slots: int, answers: pa.Table, length: int):
-    """Suffixes whose cover ranks tie, and which texts have an equal one."""
-    data, offsets, distinct, repeated, places, parcel = _first_round(texts, slots, length)
-    owners = parcel.owners(1, answers)[parcel.where]
-    whole, owners = owners[:len(distinct)], owners[len(distinct):]
-    twice = np.bincount(parcel.where)[parcel.where][len(distinct):] > 1
-    period, _ = difference_cover(length)
-    tied = places[(owners != ALONE) | twice]
-    text = np.searchsorted(offsets, tied, "right") - 1
-    asks = (distinct & ((whole == ALONE) | (whole == chunk)))[text]
-    tied, text = tied[asks], text[asks]
-    first = np.maximum(tied - period + 1, offsets[text])
-    last = np.minimum(tied, offsets[text + 1] - length)
-    change = np.zeros(len(data) + 2, np.int32)
-    np.add.at(change, first[first <= last], 1)
-    np.add.at(change, last[first <= last] + 1, -1)
-    starts = np.flatnonzero(np.cumsum(change) > 0)
-    names, other = np.empty((2, len(starts)), np.uint64)
-    for first, last in parts(offsets):
-        begin, end = offsets[first], offsets[last]
-        a, b = np.searchsorted(starts, [begin, end])
-        if a < b:
-            values = byte_values(data[begin:end])
-            names[a:b] = Names(values).of(starts[a:b] - begin, length)
-            sums = np.append(np.uint64(0), np.cumsum(values ^ values >> np.uint64(31)))
-            at = starts[a:b] - begin
-            other[a:b] = (sums[at + length] - sums[at]) >> np.uint64(16)
-    return data, offsets, repeated | (whole != ALONE), starts, \
-        Parcel(names, other % np.uint64(slots))
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Places chosen by the eight bytes that follow them."""
+    four = np.zeros(max(0, len(data) - 3), np.uint32)
+    for step in range(4):
+        four |= data[step:step + len(four)].astype(np.uint32) << np.uint32(8 * step)
+    mixed = (four[:-4] * np.uint32(0x9E3779B1)) ^ (four[4:] * np.uint32(0x85EBCA6B))
+    return np.flatnonzero(mixed * np.uint32(0xC2B2AE35) >> np.uint32(32 - CUT_BITS) == 0)
+
+
+class _Chunk:
+    """Texts of a chunk with their blocks of suffixes and their cover places."""
+
+    def __init__(self, texts: pa.Table, slots: int, length: int):
+        self.slots, self.length = slots, length
+        self.data, self.offsets = text_bytes(texts["text"])
+        self.period, cover = difference_cover(length)
+        size, found = length - self.period + 1, []
+        for first, last in parts(self.offsets):
+            begin, bounds = self.offsets[first], self.offsets[first:last + 1] - self.offsets[first]
+            part = self.data[begin:self.offsets[last]]
+            names, long = Names(byte_values(part)), np.diff(bounds) >= length
+            begins, ends = bounds[:-1][long], bounds[1:][long]
+
+            cuts = _cuts(part)
+            text = np.searchsorted(begins, cuts, "right") - 1
+            if len(begins):
+                cuts = cuts[(text >= 0) & (cuts <= ends[text] - length)]
+            starts = np.union1d(begins, cuts if len(begins) else begins).astype(np.int64)
+            after = np.append(starts[1:], len(part))
+            stops = np.minimum(after, ends[np.searchsorted(begins, starts, "right") - 1]
+                               - length + 1) if len(begins) else starts
+            blocks = stops - starts + length - 1
+
+            places = [np.zeros(0, np.int64)]
+            for a, b in zip(begins, ends):
+                at = (np.arange(a, b - size + 1, self.period)[:, None] + cover).ravel()
+                places.append(at[at + size <= b])
+            places = np.concatenate(places)
+            parcel = names.of(starts, blocks), names.slots(starts, blocks, slots), \
+                names.of(places, size)
+            found.append((starts + begin, stops + begin, places + begin, *parcel))
+        self.starts, self.stops, self.places, blocks, block_slots, ranks = \
+            (np.concatenate(column) for column in zip(*found))
+        self.ranks = Parcel(np.append(blocks, ranks), np.append(
+            block_slots, (ranks >> np.uint64(20)) % np.uint64(slots)))
+
+    def spread(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Marks every place from each ``first`` up to before its ``stop``."""
+        change = np.zeros(len(self.data) + 1, np.int32)
+        np.add.at(change, first, 1)
+        np.add.at(change, stop, -1)
+        return np.cumsum(change, dtype=np.int32, out=change)[:-1] > 0
+
+    def suffixes(self, chunk: int, answers: pa.Table) -> Parcel:
+        """Suffixes near ties of the cover, but of equal blocks only the first's."""
+        blocks = len(self.starts)
+        owners = self.ranks.owners(1, answers)[self.ranks.where]
+        tied = (owners != ALONE) | self.ranks.repeated()
+        self.equal = tied[:blocks]
+        first = self.ranks.first[self.ranks.where[:blocks]] == np.arange(blocks)
+        first &= (owners[:blocks] == ALONE) | (owners[:blocks] == chunk)
+
+        places = self.places[tied[blocks:]]
+        text = np.searchsorted(self.offsets, places, "right") - 1
+        near = np.maximum(places - self.period + 1, self.offsets[text]), \
+            np.minimum(places, self.offsets[text + 1] - self.length) + 1
+        asked = self.spread(*(side[near[0] < near[1]] for side in near))
+        asked &= self.spread(self.starts[first], self.stops[first])
+        self.asked = np.flatnonzero(asked)
+        names, slots = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for a, b in parts(self.offsets):
+            begin, end = self.offsets[a], self.offsets[b]
+            at = self.asked[slice(*np.searchsorted(self.asked, [begin, end]))] - begin
+            if len(at):
+                named = Names(byte_values(self.data[begin:end]))
+                names.append(named.of(at, self.length))
+                slots.append(named.slots(at, self.length, self.slots))
+        return Parcel(np.concatenate(names), np.concatenate(slots))
 
 
 def _remove(chunk: int, texts: pa.Table, slots: int, answers: pa.Table, length: int) -> pa.Table:
-    data, offsets, equal, starts, parcel = _open_suffixes(chunk, texts, slots, answers, length)
-    repeated = (parcel.owners(2, answers) != ALONE) | (np.bincount(parcel.where) > 1) \
-        if len(starts) else np.zeros(0, bool)
-    starts = starts[repeated[parcel.where]]
-    change = np.zeros(len(data) + 1, np.int32)
-    change[starts] += 1
-    change[starts + length] -= 1
-    covered = np.cumsum(change[:-1]) > 0
+    """Cut the repeated strings out of a chunk's texts."""
+    own = _Chunk(texts, slots, length)
+    parcel = own.suffixes(chunk, answers)
+    again = own.asked[(parcel.owners(2, answers)[parcel.where] != ALONE) | parcel.repeated()]
+    covered = own.spread(
+        np.append(again, own.starts[own.equal]),
+        np.append(again + length, own.stops[own.equal] + length - 1))
     rows = []
-    for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-        gone = np.ones(b - a, bool) if equal[k] and b - a >= length else covered[a:b]
-        rows.append((b - a, gone.sum(), np.count_nonzero(np.diff(gone, prepend=False) & gone),
-                     hashlib.sha256(data[a:b][~gone]).hexdigest()))
+    for a, b in pairwise(own.offsets):
+        gone = covered[a:b]
+        rows.append((b - a, np.count_nonzero(gone),
+                     np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum()),
+                     hashlib.sha256(own.data[a:b][~gone]).hexdigest()))
     n, removed, spans, digests = zip(*rows)
     return pa.table({"doc_id": texts["id"], "n_bytes": pa.array(n, pa.int64()),
                      "n_removed": pa.array(removed, pa.int64()),
@@ -153,8 +156,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     documents, so they lose all their long strings. Null texts count as empty.
     """
     return compare(
-        docs, lambda chunk, texts, slots: _first_round(texts, slots, length)[-1],
-        lambda *given: _open_suffixes(*given, length)[-1], partial(_remove, length=length),
+        docs, lambda chunk, texts, slots: _Chunk(texts, slots, length).ranks,
+        lambda chunk, texts, slots, answers:
+            _Chunk(texts, slots, length).suffixes(chunk, answers),
+        partial(_remove, length=length),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
         "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
