@@ -65,8 +65,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
     rows = (map_texts(texts, _statistics_column, "x array<double>")
             .join(sample, "doc_id").orderBy("doc_id").select("x", "label").toArrow())
-    x = np.array(rows["x"].to_pylist(), float).reshape(len(rows), -1)
-    return trees.fit(x, rows["label"].to_numpy())
+    return trees.fit(np.array(rows["x"].to_pylist(), float), rows["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: trees.Trees) -> DataFrame:

@@ -105,6 +105,19 @@ def document_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
                        F.coalesce("text", F.lit("")).alias("text")), slots
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """Numbers stored byte place by byte place, which compresses better."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def from_planes(stored: list[bytes], kind: type) -> np.ndarray:
+    """The numbers of several stored arrays, one after the other."""
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.zeros(0, kind), *(
+        np.ascontiguousarray(np.frombuffer(part, np.uint8).reshape(size, -1).T).view(kind).ravel()
+        for part in stored)])
+
+
 class Parcel:
     """The distinct names of a chunk, sorted by slot and name.
 
@@ -132,14 +145,13 @@ class Parcel:
             "round": pa.array(np.full(len(slots), number, np.int32)),
             "chunk": pa.array(np.full(len(slots), chunk, np.int32)),
             "slot": pa.array(slots.astype(np.int32)),
-            "names": pa.array([part.tobytes() for part in np.split(self.names, starts[1:])]
+            "names": pa.array([to_planes(part) for part in np.split(self.names, starts[1:])]
                               if len(slots) else [], pa.binary())})
 
     def owners(self, number: int, answers: pa.Table) -> np.ndarray:
         """First chunk with each name, or ALONE if no other chunk has it."""
         rows = sorted(zip(*(answers[c].to_pylist() for c in ("round", "slot", "owners"))))
-        found = b"".join(owners for sent, _, owners in rows if sent == number)
-        return np.frombuffer(found, np.int32)
+        return from_planes([owners for sent, _, owners in rows if sent == number], np.int32)
 
 
 def _answer(table: pa.Table) -> pa.Table:
@@ -147,7 +159,7 @@ def _answer(table: pa.Table) -> pa.Table:
     table = table.sort_by("chunk")
     chunks, names = table["chunk"].to_numpy(), table["names"].to_pylist()
     sizes = np.array([len(part) // 8 for part in names])
-    names, owner = np.frombuffer(b"".join(names), np.uint64), np.repeat(chunks, sizes)
+    names, owner = from_planes(names, np.uint64), np.repeat(chunks, sizes)
     order = np.argsort(names, kind="stable")
     edges = np.flatnonzero(np.append(True, np.diff(names[order]) != 0))
     counts = np.diff(np.append(edges, len(order)))
@@ -156,7 +168,7 @@ def _answer(table: pa.Table) -> pa.Table:
     owners[order] = np.repeat(first, counts)
     return pa.table({
         "round": table["round"], "chunk": table["chunk"], "slot": table["slot"],
-        "owners": pa.array([part.tobytes() for part in np.split(owners, np.cumsum(sizes)[:-1])],
+        "owners": pa.array([to_planes(part) for part in np.split(owners, np.cumsum(sizes)[:-1])],
                            pa.binary())})
 
 
