@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Characters of text handed to a function at once, unless one text is longer.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def slices(texts: list[str]) -> Iterator[tuple[int, int]]:
