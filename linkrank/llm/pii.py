@@ -110,7 +110,7 @@ NEGATIVE = ("order ########", "invoice ###-###-####", "on 20##-##-##", "20##-##-
             "isbn 978-#-##-######-#", "version #.##.###.####", "part ####-####",
             "total ### ### ###", "##/##/20##", "serial ##########", "##########",
             "19## - 20##", "############", "look at @@@@.@@ dot @@@@", "#######",
-            "page ### ### ###", "ref ### ### ####")
+            "page ### ### ###", "ref ### ### ####", "#### #### #### ####")
 
 
 def train(per_template: int = 120, precision: float = 0.95,
