@@ -10,11 +10,10 @@ chunk. Both are numbered by ``spark.sql.shuffle.partitions``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,8 +84,23 @@ def parts(offsets: np.ndarray) -> list[tuple[int, int]]:
     return cuts
 
 
+def _packed(batch: pa.RecordBatch) -> bytes:
+    """Documents as compressed bytes: texts that travel together take less room."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema,
+                           options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(chunk: pa.Table) -> pa.Table:
+    """``id`` and ``text`` of a chunk's documents, in the same order each time."""
+    return pa.concat_tables(pa.ipc.open_stream(part).read_all()
+                            for part in sorted(chunk["texts"].to_pylist()))
+
+
 def document_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``chunk``, ``id`` and ``text`` of all documents, and the number of slots.
+    """``chunk`` and packed ``texts`` of all documents, and the number of slots.
 
     There are four chunks to a slot, as a chunk's texts take more memory.
 
@@ -97,12 +111,20 @@ def document_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
     shares = [k / (4 * slots) for k in range(1, 4 * slots)]
     bounds = np.unique(docs.approxQuantile("doc_id", shares, 0.05 / slots))
 
-    @F.pandas_udf("int")
-    def chunk(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, ids.to_numpy(float, na_value=np.inf)))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).cast(pa.float64(), safe=False).fill_null(np.inf)
+            chunk = np.searchsorted(bounds, ids.to_numpy(zero_copy_only=False))
+            order = np.argsort(chunk, kind="stable")
+            numbers, starts = np.unique(chunk[order], return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers.astype(np.int32)),
+                 pa.array([_packed(batch.take(pa.array(part))) for part
+                           in np.split(order, starts[1:])] if len(order) else [], pa.binary())],
+                names=["chunk", "texts"])
 
-    return docs.select(chunk("doc_id").alias("chunk"), F.col("doc_id").alias("id"),
-                       F.coalesce("text", F.lit("")).alias("text")), slots
+    return docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")) \
+        .mapInArrow(deal, "chunk int, texts binary"), slots
 
 
 def to_planes(values: np.ndarray) -> bytes:
@@ -193,10 +215,12 @@ def compare(docs: DataFrame, ask: Callable, ask_again: Callable, finish: Callabl
         return table["chunk"][0].as_py()
 
     def second(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        return ask_again(number(texts), texts, slots, answers).send(2, number(texts))
+        return ask_again(number(texts), unpacked(texts), slots, answers) \
+            .send(2, number(texts))
 
     first = answered(grouped.applyInArrow(
-        lambda texts: ask(number(texts), texts, slots).send(1, number(texts)), SENT))
+        lambda texts: ask(number(texts), unpacked(texts), slots)
+        .send(1, number(texts)), SENT))
     again = answered(grouped.cogroup(first.groupBy("chunk")).applyInArrow(second, SENT))
     return grouped.cogroup(first.unionByName(again).groupBy("chunk")).applyInArrow(
-        lambda texts, answers: finish(number(texts), texts, slots, answers), schema)
+        lambda texts, answers: finish(number(texts), unpacked(texts), slots, answers), schema)
