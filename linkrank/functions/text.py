@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Trim as the crawl tools do it: every character up to U+0020 (controls and
 # space) is removed at both ends, not just blanks as Spark's trim does.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Characters that make a string need escaping: quote, backslash, controls
 # below U+0020 and anything above U+007F.

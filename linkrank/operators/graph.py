@@ -40,29 +40,6 @@ def _sorted_repeated(pairs: Column) -> Column:
 
 # --- standard links ----------------------------------------------------------
 
-def link_occurrences(kept: DataFrame) -> DataFrame:
-    """One row per link occurrence of a kept capture: (src, dst)."""
-    return kept.select(F.col("url").alias("src"),
-                       F.explode("links").alias("dst"))
-
-
-def link_counts(kept: DataFrame) -> DataFrame:
-    """Occurrences of every (src, dst) pair: (src, dst, n).
-
-    This is the graph every other operator reads. Repeated captures of a hot
-    URL collapse here, in the partial aggregate, before the shuffle.
-    """
-    return link_occurrences(kept).groupBy("src", "dst").agg(
-        F.count(F.lit(1)).alias("n"))
-
-
-def page_table(kept: DataFrame) -> DataFrame:
-    """One row per page: (url, captures, n_links)."""
-    return kept.groupBy("url").agg(
-        F.count(F.lit(1)).alias("captures"),
-        F.sum(F.size("links")).cast("int").alias("n_links"))
-
-
 def ranked(pages: DataFrame, url: str = "url") -> DataFrame:
     """Pages that take part in ranking (URL starts with 'http')."""
     return pages.filter(http_page(F.col(url)))
@@ -111,6 +88,25 @@ def ranked_edges(pages: DataFrame, counts: DataFrame) -> DataFrame:
                     .alias("target_ranked")))
 
 
+def link_targets(pages: DataFrame, counts: DataFrame,
+                 keys: Sequence[str] = ()) -> DataFrame:
+    """Per target of ranked pages' links: in_links, sources, self_links, ranked.
+
+    The links are summed per target before they meet the pages, so a target
+    with very many in-links is reduced before the shuffle.
+    """
+    keys = list(keys)
+    sums = ranked(counts, "src").groupBy(*keys, F.col("dst").alias("target")).agg(
+        F.sum("n").cast("bigint").alias("in_links"),
+        F.count(F.lit(1)).alias("sources"),
+        F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("n"))),
+                   F.lit(0)).cast("bigint").alias("self_links"))
+    known = ranked(pages).select(*keys, F.col("url").alias("target"),
+                                 F.lit(True).alias("ranked"))
+    return sums.join(known, [*keys, "target"], "left").withColumn(
+        "ranked", F.coalesce("ranked", F.lit(False)))
+
+
 # --- compat slots ------------------------------------------------------------
 
 def capture_strings(kept: DataFrame) -> DataFrame:
@@ -137,7 +133,7 @@ def compat_slots(pages: DataFrame, texts: DataFrame) -> DataFrame:
     nonempty = texts.filter(F.col("capture") != "")
     lists = nonempty.groupBy("url").agg(_sorted_repeated(F.collect_list(
         F.struct(F.col("capture").alias("value"), F.col("n")))).alias("caps"))
-    joined = F.regexp_replace(F.array_join("caps", ","), ",+$", "")
+    joined = F.regexp_replace(F.array_join("caps", ","), r",+\z", "")
     slots = F.when(joined == "", F.array().cast("array<string>")) \
         .otherwise(F.split(joined, ",", -1))
     return (pages.select("url").join(lists, "url", "left")
@@ -161,7 +157,7 @@ def compat_slot_counts(pages: DataFrame, texts: DataFrame) -> DataFrame:
         "url", "capture", "n",
         (F.size(F.split("capture", ",", -1)) - 1).alias("pieces"),
         F.col("capture").rlike("[^,]").alias("has_text"),
-        (F.length(F.regexp_extract("capture", ",+$", 0)) - 1).alias("tail"))
+        (F.length(F.regexp_extract("capture", r",+\z", 0)) - 1).alias("tail"))
     per_page = t.groupBy("url").agg(
         F.sum(F.col("n") * F.col("pieces")).alias("all_pieces"),
         F.sum("n").alias("captures"),

@@ -3,6 +3,7 @@
 A job works inside one run folder on shared storage::
 
     <run>/graph     link part of the rank state (written once, at ingest)
+    <run>/errors    how many records could not be read
     <run>/iter00    rank part of snapshot 0: every page with rank 1.0
     <run>/edges     ranked edges with share weights (the loop invariant)
     <run>/iter01 .. rank part of the snapshot after each iteration
@@ -31,8 +32,9 @@ from linkrank import DAMPING, INITIAL_RANK, ITERATIONS
 from linkrank.operators import rank as R
 from linkrank.operators.graph import COMPAT, STANDARD, LinkGraph, ranked
 from linkrank.operators.order import one_row, positioned
-from linkrank.operators.parse import kept_captures
-from linkrank.session import fresh_dir, path_exists
+from linkrank.operators.parse import ERROR, classify_records, kept_captures
+from linkrank.plans.records import DEFAULT_SEGMENT, read_shards
+from linkrank.session import completed, fresh_dir, path_exists, unfinished, write_once
 from linkrank.sources.state import read_ranking, write_ranking
 from linkrank.sources.tables import read_table
 
@@ -44,12 +46,6 @@ def snapshot_name(k: int) -> str:
     return f"iter{k:02d}"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new ``path`` and return it read back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 @dataclass
 class Ingested:
     """Result of the ingest: the written graph and the error counter."""
@@ -64,20 +60,26 @@ def ingest(records: DataFrame, run: str, mode: str = STANDARD,
     """Parse crawl records once and write the graph and snapshot 0.
 
     The graph table is the only pass over the JSON; the error counter is
-    observed during that write and logged, and the job carries on past bad
-    records.
+    observed during that write, stored beside it and logged, and the job
+    carries on past bad records.
     """
+    spark = records.sparkSession
     keys = list(keys)
     observed = Observation("crawl_ingest")
     kept = kept_captures(records, keep_hrefs=mode == COMPAT,
                          observation=observed)
-    table = write_table(LinkGraph.aggregate(kept, mode, keys), f"{run}/graph")
-    errors = int(observed.get.get("error_records") or 0)
+    resumed = completed(spark, run, "graph") is not None
+    table = write_once(LinkGraph.aggregate(kept, mode, keys), run, "graph")
+    counted = classify_records(records).agg(
+        F.count_if(F.col("outcome") == ERROR).alias("error_records")) if resumed \
+        else spark.range(1).select(
+            F.lit(int(observed.get.get("error_records") or 0)).alias("error_records"))
+    errors = int(write_once(counted, run, "errors").first()[0])
     log.info("crawl ingest: %d records failed to parse", errors)
     graph = LinkGraph(table, mode, keys)
-    snap = write_table(
+    snap = write_once(
         graph.pages.select(*keys, "url", F.lit(INITIAL_RANK).alias("rank")),
-        f"{run}/{snapshot_name(0)}")
+        run, snapshot_name(0))
     return Ingested(graph, snap, errors)
 
 
@@ -89,7 +91,7 @@ class Ranked:
     targets: DataFrame
     edges: DataFrame
     sources: DataFrame
-    counts: DataFrame
+    graph: LinkGraph
 
 
 StepHook = Callable[[int, DataFrame], None]
@@ -106,21 +108,21 @@ def rank_graph(graph: LinkGraph, snapshot0: DataFrame, run: str,
     keys = graph.keys
     pages = ranked(graph.pages)
     sources = pages.select(*keys, "url", F.col("n_links").alias("divisor"))
-    targets = pages.select(*keys, "url")
-    edges = write_table(R.weighted_edges(graph.counts, sources, targets, keys),
-                        f"{run}/edges")
     ranks = ranked(snapshot0)
+    targets = ranks.select(*keys, "url")
+    edges = write_once(R.weighted_edges(graph.counts, sources, targets, keys),
+                       run, "edges")
     if on_step:
         on_step(0, ranks)
 
     def store(k: int, df: DataFrame) -> DataFrame:
-        out = write_table(df, f"{run}/{snapshot_name(k)}")
+        out = write_once(df, run, snapshot_name(k))
         if on_step:
             on_step(k, out)
         return out
 
     final = R.iterate(ranks, edges, targets, iterations, store, damping, keys)
-    return Ranked(final, targets, edges, sources, graph.counts)
+    return Ranked(final, targets, edges, sources, graph)
 
 
 def order_and_write(ranks: DataFrame, ranking_path: str | None,
@@ -153,10 +155,15 @@ def run_ranking(records: DataFrame, run: str, ranking_path: str | None,
                 on_step: StepHook | None = None) -> Ranking:
     """Crawl records to the ordered ranking, as one restartable job.
 
-    Fails before any work when ``ranking_path`` exists.
+    Started again with the same ``run`` it keeps every finished table. A
+    ``ranking_path`` inside ``run`` is part of that: a finished ranking stays,
+    a stopped one is written anew beside it. Elsewhere an existing
+    ``ranking_path`` fails the job before any work.
     """
     spark: SparkSession = records.sparkSession
-    if ranking_path is not None and path_exists(spark, ranking_path):
+    if ranking_path is not None and ranking_path.startswith(f"{run}/"):
+        ranking_path = unfinished(spark, ranking_path)
+    elif ranking_path is not None and path_exists(spark, ranking_path):
         raise FileExistsError(f"ranking output already exists: {ranking_path}")
     got = ingest(records, run, mode, keys)
     final = rank_graph(got.graph, got.snapshot0, run, iterations, damping,
@@ -245,7 +252,7 @@ def rank_mass_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
     def stats(k, cur, _prev, inputs: Ranked):
         if "lost" not in holder:
             holder["lost"] = (
-                inputs.counts
+                inputs.graph.counts
                 .join(inputs.targets.select(F.col("url").alias("dst")),
                       "dst", "left_anti")
                 .groupBy("src").agg(F.sum("n").alias("n")))
@@ -271,8 +278,8 @@ def compat_infinite_ranks(spark: SparkSession, folder: str) -> DataFrame:
     def stats(k, cur, _prev, inputs: Ranked):
         if k == 0:
             return None
-        senders = inputs.sources.agg(
-            F.count_if(F.col("divisor") == 0).alias("infinite_senders"))
+        senders = ranked(inputs.graph.pages).agg(
+            F.count_if(F.col("slot_count") == 1).alias("infinite_senders"))
         inf = F.col("rank") == F.lit(R.INFINITY)
         counts = cur.agg(
             F.count_if(inf).alias("infinite_pages"),
@@ -325,19 +332,21 @@ def write_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_ranking(spark, path)
 
 
-def rank_crawl_shards(spark: SparkSession, folder: str,
-                      max_files: int = 2,
-                      segment: int | None = None) -> DataFrame:
+def rank_crawl_shards(spark: SparkSession, folder: str, max_files: int,
+                      segment: int = DEFAULT_SEGMENT) -> DataFrame:
     """The whole ranking over the first ``max_files`` shards of a segment.
 
-    As the original entry point does, the input is an explicit list of shard
-    files; it fails before writing anything when ``max_files`` is below 1 or
-    a requested shard is missing. ``segment`` defaults to the first segment
-    of the crawl.
+    Fails before writing anything when ``max_files`` is below 1 or one of the
+    shards is missing.
     """
-    from linkrank.plans.records import DEFAULT_SEGMENT, read_shards
-    chosen = read_shards(_records(spark, folder),
-                         DEFAULT_SEGMENT if segment is None else segment,
-                         max_files)
+    chosen = read_shards(_records(spark, folder), segment, max_files)
     run = fresh_dir(spark, "rank-shards")
     return run_ranking(chosen, run, f"{run}/ranking").rows
+
+
+def rank_segment(spark: SparkSession, folder: str,
+                 segment: int = DEFAULT_SEGMENT) -> DataFrame:
+    """The whole ranking over all shards of a segment; none may be missing."""
+    last = _records(spark, folder).filter(F.col("segment_id") == segment) \
+        .agg(F.max("shard")).first()[0]
+    return rank_crawl_shards(spark, folder, -1 if last is None else last + 1, segment)

@@ -12,6 +12,7 @@ answer asks for it, and then without a shuffle.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +20,20 @@ from pyspark.sql.window import Window
 
 from linkrank.functions.text import escape_java, http_page, java_trim
 from linkrank.operators.graph import COMPAT, STANDARD, LinkGraph, adjacency, \
-    compat_slots, out_degrees, ranked, ranked_edges
+    compat_slots, link_targets, out_degrees, ranked, ranked_edges
 from linkrank.operators.order import one_row
 from linkrank.operators.parse import kept_captures
 from linkrank.plans.crawl import Ingested, ingest
-from linkrank.session import fresh_dir
+from linkrank.session import fresh_dir, write_once
 from linkrank.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
 def _ingested(spark: SparkSession, folder: str, label: str,
-              mode: str = STANDARD) -> Ingested:
+              mode: str = STANDARD, keys: Sequence[str] = ()) -> Ingested:
     run = fresh_dir(spark, label)
-    got = ingest(read_table(spark, folder, "crawl_records"), run, mode)
+    got = ingest(read_table(spark, folder, "crawl_records"), run, mode, keys)
     log.info("%s: %d records failed to parse", label, got.error_records)
     return got
 
@@ -67,8 +68,10 @@ def escape_links_compat(spark: SparkSession, folder: str) -> DataFrame:
     made distinct before escaping, so the character-level path runs once
     per value.
     """
-    kept = kept_captures(read_table(spark, folder, "crawl_records"),
-                         keep_hrefs=True)
+    kept = write_once(
+        kept_captures(read_table(spark, folder, "crawl_records"),
+                      keep_hrefs=True).select("url", "hrefs"),
+        fresh_dir(spark, "escape-links"), "kept")
     hrefs = kept.select(F.explode(F.transform("hrefs", java_trim))
                         .alias("href")).distinct()
     pages = kept.select(F.col("url").alias("escaped")).distinct() \
@@ -113,19 +116,14 @@ def link_edges(spark: SparkSession, folder: str) -> DataFrame:
         .alias("_occurrence")).drop("_occurrence")
 
 
-def _targets(edges: DataFrame) -> DataFrame:
-    """Per distinct link target of ranked sources: counts and rankedness."""
-    return edges.groupBy(F.col("dst").alias("target")).agg(
-        F.sum("n").cast("bigint").alias("in_links"),
-        F.count(F.lit(1)).alias("sources"),
-        F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("n"))),
-                   F.lit(0)).cast("bigint").alias("self_links"),
-        F.bool_or("target_ranked").alias("ranked"))
+def _targets(got: Ingested) -> DataFrame:
+    """Link targets of ranked pages with their counts."""
+    return link_targets(got.graph.pages, got.graph.counts, got.graph.keys)
 
 
 def in_degree(spark: SparkSession, folder: str) -> DataFrame:
     """Per link target: link occurrences, distinct sources, self-links."""
-    return _targets(_edges(_ingested(spark, folder, "in-degree")))
+    return _targets(_ingested(spark, folder, "in-degree"))
 
 
 TOP_LINKED = 100
@@ -140,7 +138,7 @@ def top_linked_pages(spark: SparkSession, folder: str,
     partial-then-final aggregate; the top ``k`` is taken per partition and
     merged, so no more than ``k`` rows per partition leave the aggregate.
     """
-    targets = _targets(_edges(_ingested(spark, folder, "top-linked")))
+    targets = _targets(_ingested(spark, folder, "top-linked"))
     top = targets.orderBy(F.col("in_links").desc(), F.col("sources").desc(),
                           "target").limit(k)
     order = Window.orderBy(F.col("in_links").desc(), F.col("sources").desc(),
@@ -149,9 +147,27 @@ def top_linked_pages(spark: SparkSession, folder: str,
                       "target", "in_links", "sources", "ranked")
 
 
+def top_linked_pages_by_segment(spark: SparkSession, folder: str,
+                                k: int = TOP_LINKED) -> DataFrame:
+    """The ``k`` most linked-to targets of each crawl segment's own graph.
+
+    Each task passes on at most ``k`` targets of a segment before they are
+    ranked together.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    got = _ingested(spark, folder, "top-linked-segment", keys=["segment_id"])
+    order = Window.partitionBy("segment_id").orderBy(
+        F.col("in_links").desc(), F.col("sources").desc(), "target")
+    return (_targets(got).withColumn("position", F.row_number().over(order))
+            .filter(F.col("position") <= k)
+            .select("segment_id", F.col("position").cast("bigint").alias("position"),
+                    "target", "in_links", "sources"))
+
+
 def uncrawled_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Link targets that are not ranked pages: where rank is lost."""
-    targets = _targets(_edges(_ingested(spark, folder, "uncrawled-targets")))
+    targets = _targets(_ingested(spark, folder, "uncrawled-targets"))
     return targets.filter(~F.col("ranked")).select(
         "target", "in_links", "sources")
 
@@ -159,8 +175,7 @@ def uncrawled_link_targets(spark: SparkSession, folder: str) -> DataFrame:
 def dangling_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked pages without out-links, with their captures and in-links."""
     got = _ingested(spark, folder, "dangling")
-    inbound = _edges(got).filter("target_ranked").groupBy(
-        F.col("dst").alias("url")).agg(F.sum("n").alias("in_links"))
+    inbound = _targets(got).select(F.col("target").alias("url"), "in_links")
     return (ranked(got.graph.pages).filter(F.col("n_links") == 0)
             .join(inbound, "url", "left")
             .select("url", F.col("captures").cast("bigint").alias("captures"),
@@ -204,8 +219,7 @@ def compat_unmatchable_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = ranked(got.graph.pages).select(
         "url", escape_java(F.col("url")).alias("escaped")) \
         .filter(F.col("escaped") != F.col("url"))
-    inbound = _edges(got).filter("target_ranked").groupBy(
-        F.col("dst").alias("url")).agg(F.sum("n").alias("in_links"))
+    inbound = _targets(got).select(F.col("target").alias("url"), "in_links")
     return pages.join(inbound, "url", "left").select(
         "url", "escaped",
         F.coalesce("in_links", F.lit(0)).cast("bigint").alias("in_links"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.parse import DROP, ERROR, KEEP, classify_records, \
-    kept_captures
+    error_records, kept_captures
 from linkrank.session import fresh_dir, path_exists
 from linkrank.sources.tables import read_table
 
@@ -61,9 +61,7 @@ def quarantine_errors(records: DataFrame, path: str) -> DataFrame:
     spark = records.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"quarantine already exists: {path}")
-    bad = classify_records(records).filter(F.col("outcome") == ERROR) \
-        .select(*records.columns)
-    bad.write.mode("errorifexists").parquet(path)
+    error_records(records).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -125,10 +123,17 @@ def capture_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_crawl_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records delivered more than once, with their number of copies."""
-    return _records(spark, folder).groupBy(*RECORD_COLUMNS) \
-        .agg(F.count(F.lit(1)).alias("copies")) \
-        .filter(F.col("copies") >= 2)
+    """Records delivered more than once, with their number of copies.
+
+    Digests of all records are counted first; only the records whose digest
+    occurs again are moved and compared as a whole.
+    """
+    records = _records(spark, folder).select(*RECORD_COLUMNS)
+    digest = F.xxhash64(*RECORD_COLUMNS).alias("_digest")
+    again = records.groupBy(digest).count().filter("count > 1").select("_digest")
+    return (records.withColumn("_digest", digest).join(again, "_digest", "left_semi")
+            .groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+            .filter(F.col("copies") >= 2))
 
 
 def read_shards(records: DataFrame, segment: int,

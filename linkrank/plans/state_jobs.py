@@ -21,7 +21,7 @@ from linkrank import DAMPING, ITERATIONS
 from linkrank.operators import rank as R
 from linkrank.operators.graph import COMPAT, STANDARD, ranked
 from linkrank.plans.crawl import order_and_write, snapshot_name
-from linkrank.session import completed, fresh_dir, write_once
+from linkrank.session import completed, fresh_dir, unfinished, write_once
 from linkrank.sources.state import read_state, read_state_folder, \
     rejected_lines, snapshot_counts, write_state
 from linkrank.sources.tables import read_table
@@ -201,13 +201,13 @@ def resume_runs(lines: DataFrame, runs: DataFrame, out: str,
     def moving(k: int) -> Column:
         return F.col("last_complete") < F.lit(k)
 
-    first, ranks = 1, start
-    for k in range(iterations, 0, -1):
+    behind = start.agg(F.min("last_complete")).first()[0]
+    first, ranks = (iterations if behind is None else behind) + 1, start
+    for k in range(iterations, first - 1, -1):
         done = completed(spark, out, snapshot_name(k))
         if done is not None:
             first = k + 1
-            ranks = _typed(spark.read.parquet(done)).select(
-                *RUN_KEYS, "url", "rank") \
+            ranks = spark.read.schema(start.schema).parquet(done) \
                 .unionByName(start.filter(~moving(k)))
             break
 
@@ -218,7 +218,7 @@ def resume_runs(lines: DataFrame, runs: DataFrame, out: str,
     final = R.iterate(ranks, edges, targets, iterations - first + 1, store,
                       damping, RUN_KEYS, first, moving)
     return order_and_write(final.select("run_id", "url", "rank"),
-                           f"{out}/ranking", ["run_id"])
+                           unfinished(spark, f"{out}/ranking"), ["run_id"])
 
 
 def resume_rank_runs(spark: SparkSession, folder: str) -> DataFrame:

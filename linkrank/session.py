@@ -64,6 +64,16 @@ def completed(spark: SparkSession, base: str, name: str) -> str | None:
     return None
 
 
+def unfinished(spark: SparkSession, path: str) -> str | None:
+    """Where to write the folder ``path``: nowhere (None) if it is finished.
+
+    After a stopped attempt that is a new ``path.retry-...`` folder beside it.
+    """
+    if completed(spark, *path.rsplit("/", 1)) is not None:
+        return None
+    return f"{path}.retry-{uuid.uuid4().hex[:8]}" if path_exists(spark, path) else path
+
+
 def write_once(df: DataFrame, base: str, name: str,
                partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet to ``base/name`` unless a finished copy exists.
@@ -73,17 +83,14 @@ def write_once(df: DataFrame, base: str, name: str,
     restarted job redoes only the steps that never finished.
     """
     spark = df.sparkSession
-    done = completed(spark, base, name)
-    if done is None:
-        target = f"{base}/{name}"
-        if path_exists(spark, target):
-            target = f"{target}.retry-{uuid.uuid4().hex[:8]}"
+    target = unfinished(spark, f"{base}/{name}")
+    if target is not None:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        done = target
-    return spark.read.parquet(done)
+    # With the schema stated, a step that no run took reads back as no rows.
+    return spark.read.schema(df.schema).parquet(target or completed(spark, base, name))
 
 
 def finished_folders(spark: SparkSession, base: str, prefix: str,

@@ -22,7 +22,7 @@ from linkrank.functions.text import rank_text
 from linkrank.operators.order import number_rows, sorted_checkpoint
 
 # A rank is a decimal number with optional sign and exponent, or Infinity.
-RANK_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)$"
+RANK_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)\z"
 
 # Characters a text line cannot carry inside a field.
 _LINE_BREAKERS = "[\t\n\r,]"
@@ -58,7 +58,7 @@ def link_list(links_text: Column) -> Column:
 
 def slot_list(links_text: Column) -> Column:
     """Slots of a state line: comma pieces, only trailing empty ones removed."""
-    stripped = F.regexp_replace(links_text, ",+$", "")
+    stripped = F.regexp_replace(links_text, r",+\z", "")
     return F.when(links_text.isNull() | (stripped == ""),
                   F.array().cast("array<string>")) \
         .otherwise(F.split(stripped, ",", -1))
@@ -152,12 +152,14 @@ def write_ranking(ordered: DataFrame, path: str,
     taken in name order, hold the lines in rank order. With ``groups`` every
     group value gets its own folder (``run_id=...``); the frame is already
     sorted by the groups first, so the writer keeps the line order. Fails
-    without writing if ``path`` exists.
+    if ``path`` exists or a URL holds a line break, which would split its line.
     """
     groups = list(groups)
-    writer = ordered.select(
-        *groups, F.concat_ws("\t", rank_text(F.col("rank")), "url")
-        .alias("value")).write.mode("errorifexists")
+    line = F.when(F.col("url").rlike("[\n\r]"), F.raise_error(F.concat(
+        F.lit("ranking url holds a line break: "), F.col("url")))).otherwise(
+        F.concat_ws("\t", rank_text(F.col("rank")), "url"))
+    writer = ordered.select(*groups, line.cast("string").alias("value")) \
+        .write.mode("errorifexists")
     if groups:
         writer = writer.partitionBy(*groups)
     writer.text(path)
@@ -210,5 +212,5 @@ def snapshot_counts(lines: DataFrame,
         F.count_if(accepted).alias("pages"),
         F.coalesce(F.sum(F.when(~accepted, F.col("rows"))), F.lit(0))
         .cast("bigint").alias("rejected"),
-        F.count_if(accepted & (F.col("rank_text") == "Infinity"))
+        F.count_if(accepted & (F.col("rank_text").cast("double") == float("inf")))
         .alias("infinite_pages"))
