@@ -39,6 +39,17 @@ _END_MARKER = "\x00end-of-record"
 _END_MARKER_JSON = ',"\\u0000end-of-record"]'
 
 
+# A number as the value of a field that is read as text.
+_NUMBER_FIELD = (r'("(?:href|disposition|type)"[ \t\n\r]*:[ \t\n\r]*)'
+                 r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+                 r"(?=[ \t\n\r]*[,}])")
+
+
+def _numbers_as_text(text: Column) -> Column:
+    """Quote such numbers, as parsing would turn 1.50 into 1.5."""
+    return F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"')
+
+
 def _wrapped(text: Column) -> Column:
     """Parse ``[<text>,<marker>]`` once; element 0 is the document."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(_END_MARKER_JSON)))
@@ -77,7 +88,7 @@ def classify_records(records: DataFrame, json_col: str = "json") -> DataFrame:
     columns are kept, so callers can prune what they do not need.
     """
     last_key_wins(records.sparkSession)
-    parsed = records.withColumn("_w", _wrapped(F.col(json_col))).withColumns({
+    parsed = records.withColumn("_w", _wrapped(_numbers_as_text(F.col(json_col)))).withColumns({
         "_v": F.try_variant_get("_w", "$[0]", "variant"),
         "_complete": _one_object_document(F.col(json_col), F.col("_w")),
     }).drop("_w")

@@ -4,7 +4,7 @@ These jobs keep the starting rank state (and the ingest's counters) up to
 date as crawl shards arrive, instead of re-reading the whole crawl. They
 work in a ``work`` folder on shared storage::
 
-    <work>/state        bucketed graph state table and its update log
+    <work>/state        graph state table
     <work>/counts       per-batch rows of a running count
     <work>/checkpoint   the stream's progress (offsets and commits)
 
@@ -29,15 +29,14 @@ COUNT_SCHEMA = ("segment_id BIGINT, shard INT, records BIGINT, kept BIGINT, "
 
 
 def stream_rank_state(spark: SparkSession, landing: str, work: str,
-                      files_per_batch: int = 1,
-                      buckets: int = 64) -> GraphStateTable:
+                      files_per_batch: int = 1) -> GraphStateTable:
     """Ingest every shard file that has arrived under ``landing``.
 
     Returns the state table; its :meth:`~GraphStateTable.rank_state` is the
     starting rank state and :meth:`~GraphStateTable.error_records` the
     running error counter.
     """
-    table = GraphStateTable(spark, f"{work}/state", buckets)
+    table = GraphStateTable(spark, f"{work}/state")
     ingest_stream(shard_stream(spark, landing, files_per_batch), table,
                   f"{work}/checkpoint")
     return table
@@ -66,21 +65,19 @@ def stream_errors(spark: SparkSession, landing: str, work: str,
 
 def merge_shards(records: DataFrame, table: GraphStateTable) -> bool:
     """Upsert the shards of ``records`` that the table has not merged yet."""
-    return table.upsert(records, skip_logged_shards=True)
+    return table.upsert(records, skip_known_shards=True)
 
 
 def merge_shards_into_adjacency(spark: SparkSession, folder: str,
-                                first_new_shard: int = 1,
-                                buckets: int = 64) -> DataFrame:
+                                first_new_shard: int = 1) -> DataFrame:
     """Build the state from shards below ``first_new_shard``, then merge
-    the shards from ``first_new_shard`` on into it, in place.
+    the shards from ``first_new_shard`` on into it.
 
-    Only the state buckets holding pages of the new shards are rewritten;
-    the merged shards are logged, so merging them again adds nothing.
+    A merge writes only the counts of its own shards, and merging the same
+    shards again adds nothing.
     """
     records = read_table(spark, folder, "crawl_records")
-    table = GraphStateTable(spark, fresh_dir(spark, "merge-shards") + "/state",
-                            buckets)
+    table = GraphStateTable(spark, fresh_dir(spark, "merge-shards") + "/state")
     merge_shards(records.filter(F.col("shard") < first_new_shard), table)
     merge_shards(records.filter(F.col("shard") >= first_new_shard), table)
     return table.rank_state()

@@ -9,7 +9,7 @@ repeats nor loses rows.
 
 * :func:`ingest_stream` upserts each batch into a
   :class:`~linkrank.streaming.table.GraphStateTable` (the starting rank
-  state), counting the batch's error records in the table's log.
+  state), the batch's error records included.
 * :func:`outcome_counts_stream` and :func:`error_count_stream` keep running
   counts with Spark's stateful aggregation; each batch writes the groups it
   changed, and the latest row per group is the current count.
@@ -62,7 +62,7 @@ def ingest_stream(records: DataFrame, table: GraphStateTable, checkpoint: str,
     """Upsert every micro-batch of ``records`` into ``table``.
 
     The batch id is the update's tag, so a batch replayed after a stop is
-    skipped by the table's log. With ``until_idle`` the stream processes
+    skipped by the table. With ``until_idle`` the stream processes
     what has arrived and stops; otherwise the running query is returned.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -1,25 +1,18 @@
-"""A link-graph state table that is updated in place, bucket by bucket.
+"""A link-graph state table that grows by small updates.
 
 The table holds the normalised graph of :func:`linkrank.operators.graph.
-graph_table` -- per page one row with its capture and link counts, and one
-row per (source, target) pair with its occurrences -- stored as Parquet in
-``bucket=...`` folders by a hash of the source URL. An upsert adds the counts
-of new rows to the existing ones:
-
-1. the new rows are aggregated, and only the buckets they touch are read
-   (partition pruning) and merged with them;
-2. the merged buckets are written to a staging folder named after the
-   update's tag;
-3. that staging folder replaces the same buckets of the table by dynamic
-   partition overwrite -- every other bucket is left untouched;
-4. the tag, its error count and the shards it covered are appended to the
-   log.
-
-A tag in the log is never applied again, and shards in the log are left out
-of later merges, so replaying a stream batch or merging the same shards
-twice changes nothing. A stop between steps 3 and 4 leaves a finished
-staging folder whose tag is not logged; the next update re-applies it first
-(the overwrite is idempotent) and logs it.
+graph_table`: per page one row with its capture and link counts, and one row
+per (source, target) pair with its occurrences. All of these are sums, so an
+update only writes the counts of its own records, and readers add them up.
+Now and then all updates are summed into one, which starts a new generation::
+
+    <path>/gen-000000/update-<tag>/shards    (tag, segment_id, shard) covered
+    <path>/gen-000000/update-<tag>/rows      counts, written last
+    <path>/gen-000001/compacted/...          the sum of generation 0
+
+An update counts once its rows are finished. A tag that is already there is not
+applied again, and shards that are there are left out of later merges, so
+replaying a stream batch or merging the same shards twice changes nothing.
 """
 
 from __future__ import annotations
@@ -31,9 +24,11 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import LinkGraph, adjacency
 from linkrank.operators.parse import ERROR, KEEP, classify_records, clean_links
-from linkrank.session import finished_folders, path_exists, remove_own
+from linkrank.session import finished_folders, remove_own, unfinished
 
-LOG_SCHEMA = "tag STRING, segment_id BIGINT, shard INT, errors BIGINT"
+ROW_SCHEMA = "src STRING, dst STRING, n BIGINT, n_links INT"
+SHARD_SCHEMA = "tag STRING, segment_id BIGINT, shard INT"
+_FINISHED = "rows/_SUCCESS"
 
 # Link target standing for a dropped record while rows are aggregated; no
 # kept link can equal it, since trimming removes a leading U+0000.
@@ -71,31 +66,42 @@ def _graph_and_errors(records: DataFrame) -> DataFrame:
 
 
 class GraphStateTable:
-    """Bucketed graph table under ``path`` with its update log."""
+    """Graph table under ``path``; ``compact_after`` updates are summed into one."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        if buckets < 1:
-            raise ValueError("buckets must be at least 1")
-        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
-        self.data = f"{self.path}/data"
-        self.log = f"{self.path}/log"
-        self.staging = f"{self.path}/staging"
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 32):
+        if compact_after < 2:
+            raise ValueError("compact_after must be at least 2")
+        self.spark, self.path = spark, path.rstrip("/")
+        self.compact_after, self._generation = compact_after, 0
 
     # --- reading ---------------------------------------------------------
 
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/gen-{generation:06d}"
+
+    def updates(self) -> list[str]:
+        """Finished folders of the newest generation."""
+        while finished_folders(self.spark, self._folder(self._generation + 1),
+                               "compacted", _FINISHED):
+            self._generation += 1
+        return finished_folders(self.spark, self._folder(self._generation), "", _FINISHED)
+
+    def _read(self, part: str, schema: str) -> DataFrame:
+        paths = [f"{update}/{part}" for update in self.updates()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths \
+            else self.spark.createDataFrame([], schema)
+
+    def _sums(self) -> DataFrame:
+        return self._read("rows", ROW_SCHEMA).groupBy("src", "dst").agg(
+            F.sum("n").alias("n"), F.sum("n_links").cast("int").alias("n_links"))
+
     def table(self) -> DataFrame:
         """The graph table: (src, dst, n, n_links)."""
-        if not path_exists(self.spark, self.data):
-            return self.spark.createDataFrame(
-                [], "src STRING, dst STRING, n BIGINT, n_links INT")
-        return self.spark.read.parquet(self.data).select(
-            "src", "dst", "n", "n_links")
-
-    def log_rows(self) -> DataFrame:
-        """Every logged (tag, segment_id, shard, errors) row."""
-        if not path_exists(self.spark, self.log):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log)
+        return self._sums().filter(F.col("src").isNotNull())
+
+    def shards(self) -> DataFrame:
+        """Every (tag, segment_id, shard) that the table holds."""
+        return self._read("shards", SHARD_SCHEMA)
 
     def rank_state(self) -> DataFrame:
         """The state as (url, rank, links), links sorted, repeats kept."""
@@ -103,97 +109,44 @@ class GraphStateTable:
         return adjacency(graph.pages, graph.counts)
 
     def error_records(self) -> DataFrame:
-        """One row: error records of every logged update."""
-        tags = self.log_rows().groupBy("tag").agg(
-            F.max("errors").alias("errors"))
-        return tags.agg(F.coalesce(F.sum("errors"), F.lit(0)).cast("bigint")
-                        .alias("error_records"))
-
-    def _logged(self, tag: str) -> bool:
-        return self.log_rows().filter(F.col("tag") == tag).limit(1).count() > 0
+        """One row: records of all updates that failed to parse."""
+        return self._read("rows", ROW_SCHEMA).filter(F.col("src").isNull()).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("error_records"))
 
     # --- writing ---------------------------------------------------------
 
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(
-            "bucket", F.pmod(F.xxhash64("src"), F.lit(self.buckets))
-            .cast("int"))
-
-    def _append_log(self, rows: DataFrame) -> None:
-        self._log_frame(rows).write.mode("append").parquet(self.log)
-
-    def _apply(self, stage: str) -> None:
-        (self.spark.read.parquet(stage).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.data))
-
-    def finish_pending(self) -> None:
-        """Apply and log finished staging folders whose tag is not logged.
-
-        A staging folder is finished once its ``_log`` part is written,
-        which happens after its buckets.
-        """
-        for stage in finished_folders(self.spark, self.staging, "tag=",
-                                      marker="_log/_SUCCESS"):
-            tag_rows = self.spark.read.parquet(f"{stage}/_log")
-            tag = tag_rows.first()["tag"]
-            if not self._logged(tag):
-                self._apply(f"{stage}/buckets")
-                self._append_log(tag_rows)
+    def compact(self) -> None:
+        """Sum all updates into the first folder of a new generation."""
+        shards, rows = self.shards(), self._sums()
+        folder = unfinished(self.spark, f"{self._folder(self._generation + 1)}/compacted")
+        shards.write.parquet(f"{folder}/shards")
+        rows.write.parquet(f"{folder}/rows")
 
     def upsert(self, records: DataFrame, tag: str | None = None,
-               skip_logged_shards: bool = False) -> bool:
+               skip_known_shards: bool = False) -> bool:
         """Add the kept captures of crawl ``records`` to the table.
 
         ``records`` has url, json, segment_id and shard. ``tag`` names the
-        update (a stream batch, say); an update whose tag is logged is
-        skipped. With ``skip_logged_shards`` rows of shards already in the
-        log are left out first. Returns False when nothing was applied.
+        update (a stream batch, say); a tag that the table holds is skipped.
+        With ``skip_known_shards`` rows of shards that the table holds are left
+        out first. Returns False when nothing was added.
         """
-        self.finish_pending()
-        tag = tag or f"merge-{uuid.uuid4().hex[:12]}"
-        if self._logged(tag):
+        if len(self.updates()) >= self.compact_after:
+            self.compact()
+        known = self.shards()
+        if tag and not known.filter(F.col("tag") == tag).isEmpty():
             return False
-        if skip_logged_shards:
-            records = records.join(
-                self.log_rows().select("segment_id", "shard").distinct(),
-                ["segment_id", "shard"], "left_anti")
-        records = records.select("url", "json", "segment_id", "shard")
-        if records.isEmpty():
+        if skip_known_shards:
+            records = records.join(known.select("segment_id", "shard").distinct(),
+                                   ["segment_id", "shard"], "left_anti")
+        tag = tag or f"merge-{uuid.uuid4().hex[:12]}"
+        self.updates()
+        folder = unfinished(self.spark, f"{self._folder(self._generation)}/update-{tag}")
+        records.select(F.lit(tag).alias("tag"), F.col("segment_id").cast("bigint"),
+                       F.col("shard").cast("int")).distinct() \
+            .write.parquet(f"{folder}/shards")
+        if self.spark.read.schema(SHARD_SCHEMA).parquet(f"{folder}/shards").isEmpty():
+            remove_own(self.spark, folder)
             return False
-        new = self._bucket(_graph_and_errors(records))
-        stage = f"{self.staging}/tag={tag}"
-        if path_exists(self.spark, stage):
-            stage = f"{stage}.retry-{uuid.uuid4().hex[:8]}"
-        new.write.mode("errorifexists").parquet(f"{stage}/new")
-        staged = self.spark.read.parquet(f"{stage}/new")
-        errors = staged.filter(F.col("src").isNull()).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("errors")).first()["errors"]
-        new = staged.filter(F.col("src").isNotNull())
-        shards = records.select("segment_id", "shard").distinct() \
-            .withColumns({"tag": F.lit(tag), "errors": F.lit(int(errors))})
-
-        touched = [r["bucket"] for r in
-                   new.select("bucket").distinct().collect()]
-        if not touched:
-            self._append_log(shards)
-            remove_own(self.spark, stage)
-            return bool(errors)
-        old = None
-        if path_exists(self.spark, self.data):
-            old = self.spark.read.parquet(self.data).filter(
-                F.col("bucket").isin(touched)).select(*new.columns)
-        merged = new if old is None else old.unionByName(new)
-        merged = merged.groupBy("bucket", "src", "dst").agg(
-            F.sum("n").alias("n"), F.sum("n_links").cast("int")
-            .alias("n_links"))
-        merged.write.partitionBy("bucket").parquet(f"{stage}/buckets")
-        self._log_frame(shards).write.parquet(f"{stage}/_log")
-        self._apply(f"{stage}/buckets")
-        self._append_log(shards)
-        remove_own(self.spark, stage)
+        _graph_and_errors(records).write.parquet(f"{folder}/rows")
         return True
-
-    def _log_frame(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(c.split()[0]).cast(c.split()[1])
-                             for c in LOG_SCHEMA.split(", ")])

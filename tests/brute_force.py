@@ -131,3 +131,12 @@ def pagerank(pages, iterations=5, damping=0.85, divisor=len, start=None):
                     inbound[target] += share
         ranks = {u: floor + damping * inbound.get(u, 0.0) for u in ranked}
     return ranks
+
+
+def escape(text: str) -> str:
+    """Backslash escapes for quotes, backslashes, controls and non-ASCII text."""
+    short = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\t": "\\t", "\n": "\\n",
+             "\f": "\\f", "\r": "\\r"}
+    return "".join(short.get(c) or (c if " " <= c <= "\x7f" else "".join(
+        f"\\u{unit:04X}" for unit in memoryview(c.encode("utf-16-le")).cast("H")))
+        for c in text)

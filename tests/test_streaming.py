@@ -80,31 +80,26 @@ def test_stream_counts_equal_batch_counts(spark, records):
     assert errors.collect()[0]["error_records"] == 6
 
 
-def test_replayed_batch_and_repeated_merge_change_nothing(spark, records):
-    table = GraphStateTable(spark, fresh_dir(spark, "test-table") + "/state",
-                            buckets=4)
-    old = records.filter(F.col("shard") < 1)
-    new = records.filter(F.col("shard") >= 1)
-    assert merge_shards(old, table)
-    before = table.spark.read.parquet(table.data).inputFiles()
-    assert merge_shards(new, table)
+def test_replays_repeated_merges_and_compaction_change_nothing(spark, records):
+    table = GraphStateTable(spark, fresh_dir(spark, "test-table") + "/state", compact_after=2)
+    old, new = records.filter("shard < 1"), records.filter("shard = 1")
+    assert merge_shards(old, table) and merge_shards(new, table)
     assert not merge_shards(new, table)
-    assert sorted(map(tuple, table.rank_state().collect())) == \
-        batch_state(records)
-    assert table.upsert(old.limit(3), tag="batch-1")
-    assert not table.upsert(old.limit(3), tag="batch-1")
-    assert len(before) > 0
-
-
-def test_untouched_buckets_keep_their_files(spark):
-    table = GraphStateTable(spark, fresh_dir(spark, "test-buckets") + "/state",
-                            buckets=64)
-    first = spark.createDataFrame(
-        [(f"http://a{i}/", doc(["x"]), 1, 0) for i in range(40)], SCHEMA)
-    table.upsert(first)
-    files = set(spark.read.parquet(table.data).inputFiles())
+    assert table.upsert(records.filter("shard = 2"), tag="batch-1")
+    assert not table.upsert(records.filter("shard = 2"), tag="batch-1")
+    assert len(table.updates()) < 3
+    again = GraphStateTable(spark, table.path)
+    assert sorted(map(tuple, again.rank_state().collect())) == batch_state(records)
+    assert again.error_records().first()[0] == 6
+
+
+def test_an_update_writes_only_its_own_counts(spark):
+    table = GraphStateTable(spark, fresh_dir(spark, "test-update") + "/state")
     table.upsert(spark.createDataFrame(
-        [("http://a0/", doc(["y"]), 1, 1)], SCHEMA))
-    after = set(spark.read.parquet(table.data).inputFiles())
-    assert len(files - after) == 1
-    assert len(after - files) == 1
+        [(f"http://a{i}/", doc(["x"]), 1, 0) for i in range(40)], SCHEMA))
+    before = set(table.updates())
+    table.upsert(spark.createDataFrame([("http://a0/", doc(["y"]), 1, 1)], SCHEMA))
+    (added,) = set(table.updates()) - before
+    assert spark.read.parquet(f"{added}/rows").count() == 2
+    links = {r["url"]: r["links"] for r in table.rank_state().collect()}
+    assert len(links) == 40 and links["http://a0/"] == ["x", "y"]
