@@ -1,5 +1,6 @@
 import json
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,10 +118,10 @@ def test_ranking_text_is_written_in_order_and_not_overwritten(spark,
     run = fresh_dir(spark, "test-ranking-text")
     path = f"{run}/ranking"
     result = run_ranking(case_records, run, path)
-    lines = [r["value"] for r in spark.read.text(path).collect()]
-    ranks = [float(line.split("\t")[0]) for line in lines]
-    assert len(lines) == result.rows.count()
-    assert sorted(ranks) == sorted(r["rank"] for r in result.rows.collect())
+    files = sorted(Path(path.removeprefix("file:")).glob("part-*"))
+    lines = [line for file in files for line in file.read_text().splitlines()]
+    want = sorted(result.rows.collect(), key=lambda r: r["position"])
+    assert lines == [f"{r['rank']}\t{r['url']}" for r in want]
     with pytest.raises(FileExistsError):
         run_ranking(case_records, fresh_dir(spark, "again"), path)
 
