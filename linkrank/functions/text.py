@@ -7,6 +7,8 @@ go through an array lambda.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +60,15 @@ def http_page(url: Column) -> Column:
     return url.startswith("http")
 
 
+def url_host(url: Column) -> Column:
+    """Host of an http or https URL with its port and user part; '' without one.
+
+    Only the letters A to Z are lower-cased.
+    """
+    host = F.regexp_extract(url, "^(?i:https?)://([^/?#]*)", 1)
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
+
+
 def rank_text(rank: Column) -> Column:
     """Shortest text that reads back to the same double ('Infinity' included)."""
     return rank.cast("string")

@@ -6,8 +6,7 @@ with a reliable checkpoint (so the partition layout is fixed and survives
 lost executors), and derive each row's position from its partition number,
 its place inside the partition and per-partition row counts. The counts table
 has one row per (partition, group) pair -- bounded by the number of
-partitions plus the number of groups -- and is broadcast only after its size
-was checked.
+partitions plus the number of groups.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from linkrank.session import checkpoint_root
 
 _LOCAL_BITS = 33
-BROADCAST_ROWS = 1_000_000
 
 
 def sorted_checkpoint(df: DataFrame, order: Sequence[str],
@@ -51,8 +49,6 @@ def number_rows(ordered: DataFrame, name: str = "position",
     offsets = counts.withColumn(
         "_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))) \
         .drop("_rows")
-    if offsets.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     return (tagged.join(offsets, ["_part", *groups])
             .withColumn(name, F.col("_before") + F.col("_local")
                         - F.col("_first") + 1)

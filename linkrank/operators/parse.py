@@ -40,7 +40,7 @@ _END_MARKER_JSON = ',"\\u0000end-of-record"]'
 
 
 # A number as the value of a field that is read as text.
-_NUMBER_FIELD = (r'("(?:href|disposition|type)"[ \t\n\r]*:[ \t\n\r]*)'
+_NUMBER_FIELD = (r'("(?:href|text|disposition|type)"[ \t\n\r]*:[ \t\n\r]*)'
                  r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
                  r"(?=[ \t\n\r]*[,}])")
 
@@ -78,14 +78,17 @@ def _text(field: str) -> str:
     return f"try_variant_get({field}, '$', 'string')"
 
 
-def classify_records(records: DataFrame, json_col: str = "json") -> DataFrame:
+def classify_records(records: DataFrame, json_col: str = "json",
+                     anchors: bool = False) -> DataFrame:
     """Label every record keep, drop or error and project its fields.
 
     Adds ``outcome``, ``disposition`` (trimmed, upper-cased), ``content_type``
     (trimmed, lower-cased, only once a successful fetch is seen) and
     ``hrefs`` (raw href texts of a kept record in document order, empty when
     the document has no links field). Error rows carry nulls. All input
-    columns are kept, so callers can prune what they do not need.
+    columns are kept, so callers can prune what they do not need. With
+    ``anchors`` a column of that name holds the (href, text) of every link of
+    a kept record; a text that is not a string, number or boolean is null.
     """
     last_key_wins(records.sparkSession)
     parsed = records.withColumn("_w", _wrapped(_numbers_as_text(F.col(json_col)))).withColumns({
@@ -112,7 +115,7 @@ def classify_records(records: DataFrame, json_col: str = "json") -> DataFrame:
     checks = checks.withColumn(
         "_elems",
         _variant("transform(_links, l -> "
-                 "try_variant_get(l, '$', 'struct<href:variant>'))"))
+                 "try_variant_get(l, '$', 'struct<href:variant,text:variant>'))"))
 
     elem_err = _variant(
         "exists(_elems, e -> e IS NULL OR "
@@ -137,6 +140,11 @@ def classify_records(records: DataFrame, json_col: str = "json") -> DataFrame:
         f"e -> {_text('e.href')})")
 
     labelled = checks.withColumn("outcome", outcome)
+    if anchors:
+        labelled = labelled.withColumn("anchors", F.when(
+            c("outcome") == KEEP, _variant(
+                f"transform(_elems, e -> struct({_text('e.href')} AS href, "
+                f"IF({_not_scalar('e.text')}, NULL, {_text('e.text')}) AS text))")))
     is_error = c("outcome") == ERROR
     reached_type = (c("_disp_norm") == "SUCCESS") & c("_cobj").isNotNull()
     return labelled.withColumns({
