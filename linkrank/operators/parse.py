@@ -71,7 +71,7 @@ def _variant(expr: str) -> Column:
 def _not_scalar(field: str) -> str:
     """SQL for 'the variant is JSON null, an object or an array'."""
     return (f"(is_variant_null({field}) OR "
-            f"schema_of_variant({field}) RLIKE '^(OBJECT|ARRAY)')")
+            f"left(schema_of_variant({field}), 5) IN ('OBJEC', 'ARRAY'))")
 
 
 def _text(field: str) -> str:
@@ -112,10 +112,10 @@ def classify_records(records: DataFrame, json_col: str = "json",
         "_links": _variant(
             "try_variant_get(_cobj.links, '$', 'array<variant>')"),
     })
+    link = "struct<href:variant,text:variant>" if anchors else "struct<href:variant>"
     checks = checks.withColumn(
         "_elems",
-        _variant("transform(_links, l -> "
-                 "try_variant_get(l, '$', 'struct<href:variant,text:variant>'))"))
+        _variant(f"transform(_links, l -> try_variant_get(l, '$', '{link}'))"))
 
     elem_err = _variant(
         "exists(_elems, e -> e IS NULL OR "

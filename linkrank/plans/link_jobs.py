@@ -27,9 +27,10 @@ def anchor_text_index(spark: SparkSession, folder: str) -> DataFrame:
     Returns (target, anchor, uses, pages): how many links pair the two, and on
     how many distinct pages. Links without a target or a text are left out.
     """
+    # explode_outer: a plain explode would filter on the array, and so parse twice.
     records = read_table(spark, folder, "crawl_records").filter(http_page(F.col("url")))
     links = only_kept(classify_records(records, anchors=True)).select(
-        "url", F.explode("anchors").alias("link"))
+        "url", F.explode_outer("anchors").alias("link"))
     return (links.select("url", java_trim(F.col("link.href")).alias("target"),
                          java_trim(F.col("link.text")).alias("anchor"))
             .filter("target <> '' AND anchor <> ''")
