@@ -251,11 +251,12 @@ def rank_mass_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
 
     def stats(k, cur, _prev, inputs: Ranked):
         if "lost" not in holder:
-            holder["lost"] = (
+            holder["lost"] = write_once(
                 inputs.graph.counts
                 .join(inputs.targets.select(F.col("url").alias("dst")),
                       "dst", "left_anti")
-                .groupBy("src").agg(F.sum("n").alias("n")))
+                .groupBy("src").agg(F.sum("n").alias("n")),
+                fresh_dir(spark, "lost-links"), "lost")
         terms = R.mass_terms(cur, inputs.sources, holder["lost"])
         return terms.select(F.lit(k).alias("iteration"), "*")
 
@@ -294,13 +295,20 @@ def compat_infinite_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ranked page's rank under the standard and the compat divisor."""
-    records = _records(spark, folder)
+    """Each ranked page's rank under the standard and the compat divisor.
+
+    The kept captures are written once, and both graphs are built from them.
+    """
+    run = fresh_dir(spark, "rank-compare")
+    kept = write_once(kept_captures(_records(spark, folder), keep_hrefs=True)
+                      .select("url", "hrefs", "links"), run, "kept")
     ranks = {}
     for mode in (STANDARD, COMPAT):
-        run = fresh_dir(spark, f"rank-compare-{mode}")
-        got = ingest(records, run, mode)
-        ranks[mode] = rank_graph(got.graph, got.snapshot0, run).ranks
+        graph = LinkGraph(write_once(LinkGraph.aggregate(kept, mode),
+                                     f"{run}/{mode}", "graph"), mode)
+        start = write_once(graph.pages.select("url", F.lit(INITIAL_RANK).alias("rank")),
+                           f"{run}/{mode}", snapshot_name(0))
+        ranks[mode] = rank_graph(graph, start, f"{run}/{mode}").ranks
     both = ranks[STANDARD].select("url", F.col("rank").alias("rank_standard")) \
         .join(ranks[COMPAT].select("url", F.col("rank").alias("rank_compat")),
               "url", "full")

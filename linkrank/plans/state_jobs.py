@@ -235,42 +235,6 @@ def resume_rank_runs_compat(spark: SparkSession, folder: str) -> DataFrame:
                               out, COMPAT))
 
 
-# DuckDB SQL over rank_lines and rank_runs: the pages each run's last
-# complete snapshot accepts (same line rules as the reader), numbered by
-# ascending rank, ties by url.
-_ACCEPTED_LAST_COMPLETE_SQL = r"""
-WITH chosen AS (
-  SELECT l.run_id, l.iteration, l.line, strpos(l.line, chr(9)) AS t1
-  FROM rank_lines l JOIN rank_runs r
-    ON l.run_id = r.run_id AND l.iteration = r.last_complete
-), rest AS (
-  SELECT run_id, iteration, line, substr(line, 1, t1 - 1) AS url,
-         substr(line, t1 + 1) AS tail
-  FROM chosen WHERE t1 > 0
-), fields AS (
-  SELECT run_id, iteration, line, url,
-         CASE WHEN strpos(tail, chr(9)) > 0
-              THEN substr(tail, 1, strpos(tail, chr(9)) - 1)
-              ELSE tail END AS rank_text
-  FROM rest
-), readable AS (
-  SELECT DISTINCT run_id, iteration, url, line, rank_text FROM fields
-  WHERE regexp_full_match(rank_text,
-    '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity')
-), accepted AS (
-  SELECT run_id, url, CAST(any_value(rank_text) AS DOUBLE) AS rank
-  FROM readable GROUP BY run_id, iteration, url HAVING count(*) = 1
-)
-"""
-
-ORDERED_LAST_COMPLETE_SNAPSHOT_SQL = _ACCEPTED_LAST_COMPLETE_SQL + """
-SELECT run_id,
-       row_number() OVER (PARTITION BY run_id ORDER BY rank, url) AS position,
-       rank, url
-FROM accepted
-"""
-
-
 # DuckDB SQL over rank_lines: every line split at its first two tabs and
 # judged by the reader's rules (readable rank text; one distinct readable
 # line per url and snapshot).
@@ -305,6 +269,20 @@ WITH cut AS (
             "CASE WHEN strpos(tail, chr(9)) > 0 "
             "THEN substr(tail, 1, strpos(tail, chr(9)) - 1) ELSE tail END")
 
+# Pages of each run's last complete snapshot, numbered by ascending rank.
+ORDERED_LAST_COMPLETE_SNAPSHOT_SQL = _JUDGED_LINES_SQL + """
+, accepted AS (
+  SELECT j.run_id, j.url, CAST(any_value(j.rank_text) AS DOUBLE) AS rank
+  FROM judged j JOIN rank_runs r
+    ON j.run_id = r.run_id AND j.iteration = r.last_complete
+  WHERE j.accepted GROUP BY j.run_id, j.url
+)
+SELECT run_id,
+       row_number() OVER (PARTITION BY run_id ORDER BY rank, url) AS position,
+       rank, url
+FROM accepted
+"""
+
 # Accepted pages of every snapshot with their rank and links.
 READ_RANK_STATE_SQL = _JUDGED_LINES_SQL + """
 SELECT run_id, iteration, url,

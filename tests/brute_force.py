@@ -140,3 +140,19 @@ def escape(text: str) -> str:
     return "".join(short.get(c) or (c if " " <= c <= "\x7f" else "".join(
         f"\\u{unit:04X}" for unit in memoryview(c.encode("utf-16-le")).cast("H")))
         for c in text)
+
+
+def slots(records):
+    """url -> link slots of the original job, over its kept captures.
+
+    Each capture is its escaped hrefs with a comma after each; captures are
+    joined by commas in byte order, empty ones last.
+    """
+    captures = defaultdict(list)
+    for url, text in records:
+        outcome, hrefs = classify(text)
+        if outcome == "keep":
+            captures[url].append("".join(escape(_trim(h)) + "," for h in hrefs))
+    joined = {url: ",".join(sorted(found, key=lambda c: (not c, c.encode()))).rstrip(",")
+              for url, found in captures.items()}
+    return {url: text.split(",") if text else [] for url, text in joined.items()}

@@ -91,11 +91,9 @@ def test_ranking_matches_brute_force_on_odd_table(spark, data_dir, mode):
         pages, errors = brute_force.ingest((r["url"], r["json"]) for r in rows)
         want = brute_force.pagerank(pages)
     else:
-        graph = LinkGraph.of(table, COMPAT)
-        slots = {r["url"]: r["slots"] for r in compat_slots(
-            graph.pages.select("url"), graph.table).collect()}
         want = brute_force.pagerank(
-            slots, divisor=lambda s: max(len(s) - 1, 0))
+            brute_force.slots((r["url"], r["json"]) for r in rows),
+            divisor=lambda s: max(len(s) - 1, 0))
         errors = sum(brute_force.classify(r["json"])[0] == "error"
                      for r in rows)
     run = fresh_dir(spark, "test-rank")
