@@ -107,7 +107,7 @@ def text_secrets(text: str) -> tuple[list, list]:
     """
     base = pattern_spans(text)
     lower = text.lower()
-    if not any(word in lower for word, weight in SENSITIVE.items() if weight > 1):
+    if not any(word in lower for word in SENSITIVE):
         return base, base
     more = [(start, 3, end) for start, end in sensitive_literals(text)
             if all(end <= s or e <= start for s, _, e in base)]
