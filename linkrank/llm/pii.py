@@ -32,19 +32,23 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_NUMBER = re.compile(r"(?<![\w.,:/#$+-])\(?[0-9](?:[\x20().\-/]{0,2}[0-9]){6,15}"
-                     r"(?![\w/:])")
+_NUMBER = re.compile(r"(?<!\w)\(?[0-9](?:[\x20().\-/]{0,2}[0-9]){6,15}(?!\w)")
 _SPELLED = re.compile(
     r"(?<![A-Za-z0-9._%+-])(?=([A-Za-z0-9._%+-]{1,64}\x20?(?:@|\(at\)|\[at\]|\x20at\x20)\x20?[A-Za-z0-9-]{1,63}"
     r"\x20?(?:\.|\(dot\)|\[dot\]|\x20dot\x20)\x20?[A-Za-z]{2,12}\b))", re.IGNORECASE)
-_DOT_WORDS = (" dot ", "(dot)", "[dot]", "(at)", "[at]")
+#: Every spelled address holds one of these.
+_AT_WORDS = ("@", " at ", "(at)", "[at]")
 
 #: Words before a number that speak for and against personal data.
 PERSONAL_WORDS = ("phone", "tel", "call", "mobile", "fax", "cell", "contact", "ssn",
                   "social security", "passport", "licence", "license", "text me")
 OTHER_WORDS = ("order", "invoice", "version", "isbn", "page", "item", "part", "sku",
                "date", "lot", "build", "ref", "total", "serial", "model", "on ")
+#: Words before a spelled address that speak for one.
+MAIL_WORDS = ("mail", "write to", "reach", "address")
 CONTEXT = 24
+#: Characters beside a span that the trees tell apart, similar ones together.
+SIDES = " \n\t\"'()[]<>|;,:=.-/+#$%&?"
 
 
 def luhn(digits: str) -> bool:
@@ -80,13 +84,13 @@ def candidates(text: str) -> list[tuple[int, int, int]]:
     """Loose, possibly overlapping proposals as (start, kind number, end)."""
     spans = [(m.start(), 4, m.end()) for m in _NUMBER.finditer(text)]
     lower = text.lower()
-    if any(word in lower for word in _DOT_WORDS):
+    if any(word in lower for word in _AT_WORDS):
         spans += [(m.start(), 5, m.end(1)) for m in _SPELLED.finditer(text)]
     return spans
 
 
 def features(text: str, span: tuple[int, int, int]) -> list[float]:
-    """Format of a proposed span and hints from the words before it."""
+    """Format of a proposed span, the characters beside it and hints from the words before."""
     start, kind, end = span
     value, before = text[start:end], text[max(0, start - CONTEXT):start].lower()
     groups = [len(g) for g in re.findall(r"[0-9]+", value)] or [0]
@@ -97,20 +101,37 @@ def features(text: str, span: tuple[int, int, int]) -> list[float]:
             len(digits) > 12 and luhn(digits),
             any(word in before for word in PERSONAL_WORDS),
             any(word in before for word in OTHER_WORDS),
-            "at" in value.lower(), "dot" in value.lower()]
+            "at" in value.lower(), "dot" in value.lower(), "@" in value, ". " in value,
+            any(word in before for word in MAIL_WORDS),
+            SIDES.find(text[start - 1]) if start else 0,
+            SIDES.find(text[end]) if end < len(text) else 0]
 
 
-#: Made-up training examples: "#" is a random digit, "@" a random letter.
+#: Made-up training examples: "#" is a random digit, "@" a random letter, "~" a
+#: number sign and "^" an at sign.
 POSITIVE = ("call (###) ###-####", "phone ###-###-####", "tel. ### ### ####",
             "(###) ###-####", "###-###-####", "ssn ###-##-####", "mobile 0### ######",
             "contact: ###.###.####", "passport #########", "0## #### ####",
             "mail @@@@ at @@@@@ dot com", "@@@.@@ (at) @@@@ (dot) org",
-            "@@@@@[at]@@@@@[dot]net")
+            "@@@@@[at]@@@@@[dot]net",
+            "tel:###-###-####", "phone:##########", "ssn:###-##-####", "fax=###-###-####",
+            "mobile:(###) ###-####", "@@@@,###-###-####,@@@", "@@,(###) ###-####,##",
+            "@@@@:###-###-####", "###-###-####: @@@@", "###-###-####,@@@@", "@@@,###-##-####,@@",
+            "tel.###-###-####", "phone/###-###-####", "cell~###-###-####",
+            "@@@@ ^ @@@@@.org", "@@@@@ ^@@@@.com", "@@@.@@ ^ @@@@ dot net",
+            "mail @@@@ at @@@@@.com", "write to @@@@@ at @@@@.org", "@@@@(at)@@@@@.net")
 NEGATIVE = ("order ########", "invoice ###-###-####", "on 20##-##-##", "20##-##-##",
             "isbn 978-#-##-######-#", "version #.##.###.####", "part ####-####",
             "total ### ### ###", "##/##/20##", "serial ##########", "##########",
             "19## - 20##", "############", "look at @@@@.@@ dot @@@@", "#######",
-            "page ### ### ###", "ref ### ### ####", "#### #### #### ####")
+            "page ### ### ###", "ref ### ### ####", "#### #### #### ####",
+            "order:########", "invoice:###-###-####", "@@:##########", "@@@,########,@@",
+            "@@,20##-##-##,@@@", "date:20##-##-##", "20##-##-##: @@@@", "##########: @@@",
+            "@@@,##########,@@", "$#######", "$##########", "~########", "#.##########",
+            "0.########", "-##.#######,##.#######", "@@@@.com/########", "@@@/##########/@@",
+            "?@@=##########", "@@@-########", "+#######", "20##-##-## ##:##:##", "#,#######",
+            "@@@@ at @@@@. @@@@@", "@@@@@@ at @@@. @@", "@@ at @@@@@@.com", "@@@@ at @@@@.org",
+            "@@@@@ at @@@@@ . @@@", "mail @@@@ at @@@@. @@@@@", "@@@ ^ @@@@. @@@@")
 
 
 def train(per_template: int = 120, precision: float = 0.95,
@@ -121,7 +142,8 @@ def train(per_template: int = 120, precision: float = 0.95,
         for template in templates * per_template:
             text = chance.choice(["", "the ", "and so ", "it was "]) + "".join(
                 chance.choice("0123456789") if c == "#"
-                else chance.choice("abcdefghilmnorstu") if c == "@" else c
+                else chance.choice("abcdefghilmnorstu") if c == "@"
+                else {"~": "#", "^": "@"}.get(c, c)
                 for c in template)
             found = [features(text, span) for span in candidates(text)]
             x += found
