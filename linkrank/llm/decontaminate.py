@@ -3,7 +3,9 @@
 Spaced seeds pick five words around each position by fixed masks that ignore
 the words between, so a replaced word spoils few of them. Seeds of the corpus
 are joined with those of the benchmark. Each hit lines an item up with the
-document, and the share of equal words there decides.
+document, and the share of equal words there decides. Where words were dropped or
+added, those that stand in the same order count. Of a long item, a long stretch is
+enough.
 """
 
 from __future__ import annotations
@@ -19,8 +21,11 @@ from linkrank.sources.tables import read_table
 #: in which a fifth of the words was replaced.
 MASKS = ((0, 2, 3, 4, 5), (0, 1, 2, 5, 6))
 SHORTEST_ITEM = 7
-#: Share of an item's words that must stand in the document, in place.
+#: Share of an item's words that must stand in the document, in order.
 SIMILARITY = 0.8
+#: Words of an item that are a leak by themselves if that share of them is in place.
+#: Half of an item of 40 words is not one yet.
+STRETCH_WORDS = 26
 #: Benchmark words joined at once. Their seeds are broadcast, so this bounds
 #: the memory; a larger benchmark is joined in several blocks.
 BLOCK_WORDS = 1_000_000
@@ -43,16 +48,34 @@ def seeds(frame: DataFrame) -> DataFrame:
             picked(number, mask) for number, mask in enumerate(MASKS)))))
 
 
+def in_order(words: Column, item: Column, start: Column, band: Column) -> Column:
+    """How many words of ``item`` follow each other in ``words``, from near ``start``.
+
+    Up to ``band`` words may be dropped or added on balance at any point. Place
+    ``j`` of the state stands for ``j - band`` added words so far.
+    """
+    def step(best: Column, k: Column) -> Column:
+        return F.transform(best, lambda _, j: F.greatest(
+            F.array_max(F.slice(best, 1, j + 1)) + F.coalesce(
+                (F.get(item, k) == F.get(words, start + k + j - band)).cast("int"), F.lit(0)),
+            F.get(best, j + 1)))
+
+    return F.array_max(F.aggregate(F.sequence(F.lit(0), F.size(item) - 1),
+                                   F.array_repeat(F.lit(0), 2 * band + 1), step))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame,
                similarity: float = SIMILARITY) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     Returns ``doc_id``, ``item_id``, ``start`` (the item's first word in the
     document, from 0), ``n_words`` of the item and ``n_equal``, for the best
-    place of each pair. At least ``similarity`` of the item's words must be
-    equal and in place; items of fewer than SHORTEST_ITEM words are too short to
-    tell and never match. Null texts count as empty, and rows that share an id as
-    one document or item.
+    place of each pair. At least ``similarity`` of the item's words, or of some
+    STRETCH_WORDS of them in a row, must be equal and in place. For the whole item
+    it is enough that they are in order, with no more words dropped or added than
+    may differ. Items of fewer than SHORTEST_ITEM words are too short to tell and
+    never match. Null texts count as empty, and rows that share an id as one
+    document or item.
     """
     items = (benchmark.where(F.col("text").isNotNull())
              .select("item_id", word_hashes(F.trim(F.regexp_replace(
@@ -61,23 +84,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
     corpus = seeds(docs.select("doc_id", word_hashes(F.col("text")).alias("words")))
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = total // BLOCK_WORDS + 1
-    equal = F.size(F.filter(
-        F.sequence(F.lit(0), F.size("item") - 1),
-        lambda k: F.get("item", k) == F.get("words", F.col("start") + k)))
+    start, least = F.col("start"), F.size("item") * similarity
+    same = F.transform("item", lambda word, k: F.coalesce(
+        (word == F.get("words", start + k)).cast("int"), F.lit(0)))
+
+    def total_of(flags: Column) -> Column:
+        return F.aggregate(flags, F.lit(0), lambda a, b: a + b)
+
+    stretch = F.exists(F.sequence(F.lit(1), F.size("item")), lambda k: total_of(
+        F.slice("same", k, STRETCH_WORDS)) >= STRETCH_WORDS * similarity)
+    ordered = in_order(F.col("words"), F.col("item"), start,
+                       F.floor(F.size("item") - least).cast("int"))
 
     def leaks(block: DataFrame) -> DataFrame:
         probes = seeds(block).select("seed", "item_id", F.col("at").alias("_item_at"))
         return (corpus.join(F.broadcast(probes), "seed")
                 .join(F.broadcast(block.withColumnRenamed("words", "item")), "item_id")
                 .withColumn("start", F.col("at") - F.col("_item_at"))
-                .select("doc_id", "item_id", "start", F.size("item").alias("n_words"),
-                        equal.alias("n_equal"))
-                .where(F.col("n_equal") >= F.col("n_words") * similarity))
+                .withColumn("same", same).withColumn("in_place", total_of(F.col("same")))
+                .where(F.col("in_place") >= F.least(F.lit(len(MASKS[0])), least))
+                .withColumn("n_equal", F.when(F.col("in_place") >= least, F.col("in_place"))
+                            .otherwise(ordered))
+                .where((F.col("n_equal") >= least) | stretch)
+                .select("doc_id", "item_id", "start", F.size("item").alias("n_words"), "n_equal",
+                        F.when(F.col("in_place") >= least, 0)
+                        .otherwise(-F.array_position("same", 1)).alias("lead")))
 
     found = reduce(DataFrame.unionByName, (
         leaks(items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block))
         for block in range(blocks)))
-    best = F.max(F.struct("n_equal", (-F.col("start")).alias("back"), "n_words"))
+    best = F.max(F.struct("n_equal", "lead", (-F.col("start")).alias("back"), "n_words"))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id", "item_id", (-F.col("best.back")).alias("start"),
         "best.n_words", "best.n_equal")
