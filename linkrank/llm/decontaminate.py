@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from linkrank.sources.tables import read_table
 
-#: Word offsets of each seed. Together they find every item of 15 or 20 words
-#: in which a fifth of the words was replaced.
-MASKS = ((0, 2, 3, 4, 5), (0, 1, 2, 5, 6))
+#: Word offsets of each seed. Together they find every item of 7 to 20 words in which
+#: up to a fifth of the words was replaced. The last two are for items under 12 words.
+MASKS = ((0, 2, 3, 4, 5), (0, 1, 2, 5, 6), (0, 1, 2, 3, 4), (0, 1, 2, 4, 7))
 SHORTEST_ITEM = 7
 #: Share of an item's words that must stand in the document, in order.
 SIMILARITY = 0.8
