@@ -1,12 +1,11 @@
 """Removing passages that an earlier document already has.
 
-Documents are parsed relative to the corpus, as in relative Lempel-Ziv coding.
-Every chunk of documents is a reference block, indexed by its word windows. A
-document is read from the left and split into factors: the longest runs of
-windows found in one earlier block. A window that crosses the boundary between
-two factors is looked up like any other, so nothing is missed there.
+Every chunk of documents names its word windows by hashes, and the names of all
+chunks are compared. Words in a window that also stands in a document with a
+smaller id are removed. Neighbouring windows that first occur in the same chunk
+are counted as one factor; the count does not decide what is removed.
 
-To index only windows that can be found again, each window is first reduced to
+To compare only windows that can be found again, each window is first reduced to
 its smallest word group, and only groups that occur elsewhere are followed up.
 """
 
@@ -115,7 +114,7 @@ class _Chunk:
 
 
 def _parse(chunk: int, table: pa.Table, slots: int, answers: pa.Table, window: int) -> pa.Table:
-    """Split a chunk's documents into factors and remove them."""
+    """Remove the known windows of a chunk's documents and count their factors."""
     own = _Chunk(table, slots, window)
     parcel = own.windows_parcel(chunk, answers)
     block = parcel.owners(2, answers)[parcel.where]
