@@ -1,11 +1,12 @@
 """Removing long strings that occur more than once in a corpus.
 
-Suffixes are compared blockwise with a difference cover. For any two places in
-texts some small common shift takes both to places of the cover, so of two
-equal strings the cover holds a common part. First only the parts at cover
-places are named and ranked, one bucket of names at a time. Where the cover's
-ranks tie, the suffixes around are compared to their full length in a second
-round, again by buckets. Memory is bounded by a bucket or a chunk of documents.
+Strings are compared by their hashes, and a difference cover keeps most of them
+from being sent. For any two places in texts some small common shift takes both to
+places of the cover, so of two equal strings the cover holds a common part. First
+only the parts at cover places are compared, one bucket of hashes at a time. Where
+such a part occurs again, the strings around it are compared at their full length
+in a second round, again by buckets. Memory is bounded by a bucket or a chunk of
+documents.
 
 Copies would repeat that work for each of their suffixes. So neighbouring
 suffixes also form blocks that begin where the text itself says so, and blocks
@@ -100,7 +101,7 @@ class _Chunk:
         return np.cumsum(change, dtype=np.int32, out=change)[:-1] > 0
 
     def suffixes(self, chunk: int, answers: pa.Table) -> Parcel:
-        """Suffixes near ties of the cover, but of equal blocks only the first's."""
+        """Suffixes near repeated parts at cover places, but of equal blocks only the first's."""
         blocks = len(self.starts)
         owners = self.ranks.owners(1, answers)[self.ranks.where]
         tied = (owners != ALONE) | self.ranks.repeated()
