@@ -3,8 +3,8 @@
 Every document becomes its token ids and an end mark. Full-length pieces form
 sequences of their own. The rest, longest first, goes to the sequence with the
 lowest estimated cost (linear plus quadratic in the length of each piece) that
-has room for it, and is cut where none has. The last, partly filled length is
-made up of powers of two, so sequences need no padding.
+has room for it. It is cut only where none has, to fill the roomiest. The last,
+partly filled length is made up of powers of two, so sequences need no padding.
 """
 
 from __future__ import annotations
@@ -66,6 +66,46 @@ def capacities(tokens: int, size: int = SEQUENCE_TOKENS) -> list[int]:
                                         if rest >> b & 1]
 
 
+class _Open:
+    """Sequences with room left: a heap by cost for each room, and a tree over the heaps.
+
+    A node of the tree holds the lowest (cost, sequence) of the rooms below it.
+    """
+
+    NONE = (float("inf"), -1)
+
+    def __init__(self, size: int):
+        self.size, self.roomiest = size, size
+        self.heaps = [[] for _ in range(size + 1)]
+        self.lowest = [self.NONE] * (2 * size)
+
+    def _update(self, room: int) -> None:
+        node = self.size + room - 1
+        self.lowest[node] = self.heaps[room][0] if self.heaps[room] else self.NONE
+        while node > 1:
+            node //= 2
+            self.lowest[node] = min(self.lowest[2 * node], self.lowest[2 * node + 1])
+
+    def add(self, cost: float, sequence: int, room: int) -> None:
+        heapq.heappush(self.heaps[room], (cost, sequence))
+        self._update(room)
+
+    def take(self, length: int, rooms: list[int]) -> tuple[float, int]:
+        """Remove the cheapest sequence with room for ``length``, or else of the roomiest."""
+        while not self.heaps[self.roomiest]:  # rooms only shrink
+            self.roomiest -= 1
+        node = self.size + min(length, self.roomiest) - 1
+        found = self.lowest[node]
+        while node > 1:
+            if node % 2 == 0:
+                found = min(found, self.lowest[node + 1])
+            node //= 2
+        room = rooms[found[1]]
+        heapq.heappop(self.heaps[room])
+        self._update(room)
+        return found
+
+
 def pack(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
     """Assign every token to one place: (document, start, length, sequence, offset).
 
@@ -81,27 +121,20 @@ def pack(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, int
             rest.append((-(length % size), document, length - length % size))
     room = [*[0] * sequence, *capacities(-sum(r[0] for r in rest), size)]
     used = [0] * len(room)
-    costs = [(0.0, at) for at in range(sequence, len(room))]
+    places = _Open(size)
+    for at in range(sequence, len(room)):
+        places.add(0.0, at, room[at])
     heapq.heapify(rest)
     while rest:
         length, document, start = heapq.heappop(rest)
-        length, passed = -length, []
-        while costs and room[costs[0][1]] < length and len(passed) < 16:
-            passed.append(heapq.heappop(costs))
-        if not costs or room[costs[0][1]] < length:  # cut it to fill the roomiest seen
-            passed += [heapq.heappop(costs)] if costs else []
-            cost, at = max(passed, key=lambda p: (room[p[1]], -p[1]))
-            passed.remove((cost, at))
-        else:
-            cost, at = heapq.heappop(costs)
+        length = -length
+        cost, at = places.take(length, room)
         taken = min(length, room[at])
         pieces.append((document, start, taken, at, used[at]))
         used[at] += taken
         room[at] -= taken
         if room[at]:
-            heapq.heappush(costs, (cost + taken + QUADRATIC_COST * taken ** 2, at))
-        for other in passed:
-            heapq.heappush(costs, other)
+            places.add(cost + taken + QUADRATIC_COST * taken ** 2, at, room[at])
         if taken < length:
             heapq.heappush(rest, (taken - length, document, start + taken))
     return pieces
