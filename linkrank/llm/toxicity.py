@@ -35,8 +35,10 @@ BEGINNINGS = (3, 4, 5, 6, 7)
 PRIOR = 10.0
 #: What each word must bring to lengthen a passage.
 TOLL = 0.5
-#: Labelled documents used to calibrate the score, at most, chosen by a hash of the id.
-SAMPLE_ROWS = 20_000
+#: Labelled documents whose words are counted, at most, chosen by a hash of the id.
+SAMPLE_ROWS = 100_000
+#: Those of them that calibrate the score, at most.
+CALIBRATION_ROWS = 20_000
 #: Passages reported are those that at most this share of clean texts reach by chance.
 SIGNIFICANCE = 0.01
 #: Evidence beyond this makes no difference.
@@ -197,17 +199,21 @@ def _calibrate(model: Toxicity, label: np.ndarray, best: np.ndarray, n_words: np
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
                  sample_rows: int = SAMPLE_ROWS) -> Toxicity:
-    """Count the words of all labelled documents and calibrate on a sample of them.
+    """Count the words of at most ``sample_rows`` labelled documents and calibrate the score.
 
     Rows of ``labels`` with a null id or label are skipped, and an id with several
     labels takes their rounded mean. Each calibration text is scored without its
     own words. Without labels of both kinds every document gets the same score.
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label_col).isNotNull())
-             .groupBy("doc_id").agg(F.round(F.avg(label_col)).cast("int").alias("label")))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
-    counted = (texts.select("label", "text").mapInArrow(
-        _count_words, "label int, slot int, uses long")
+             .groupBy("doc_id").agg(F.round(F.avg(label_col)).cast("int").alias("label"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id"))
+
+    def texts(rows: int) -> DataFrame:
+        return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+            F.broadcast(known.limit(rows)), "doc_id").select("label", "text")
+
+    counted = (texts(sample_rows).mapInArrow(_count_words, "label int, slot int, uses long")
         .groupBy("label", "slot").agg(F.sum("uses").alias("uses")).toArrow())
     counts = np.zeros((2, SLOTS + 1), np.float32)
     counts[counted["label"].to_numpy(), counted["slot"].to_numpy()] = counted["uses"].to_numpy()
@@ -218,12 +224,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     if not (clean and toxic):
         model.slope = 0.0
         return model
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    found = (texts.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
-             .select("label", "text").mapInArrow(partial(_best_without, model=model),
-                                                 "label int, best double, n_words long")
-             .orderBy("label", "best", "n_words").toArrow())
-    _calibrate(model, *(found[name].to_numpy() for name in ("label", "best", "n_words")))
+    found = texts(min(sample_rows, CALIBRATION_ROWS)).mapInArrow(
+        partial(_best_without, model=model), "label int, best double, n_words long").toArrow()
+    _calibrate(model, *np.array(sorted(zip(*(c.to_pylist() for c in found.columns)))).T)
     return model
 
 
