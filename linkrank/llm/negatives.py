@@ -184,13 +184,15 @@ def hard_negatives(items: DataFrame, is_anchor, positives: int = 5, negatives: i
     checkpoint_root(items.sparkSession)
     items = items.select("id", "label", "vector").checkpoint()
     count, chosen = items.agg(F.count("*"), F.count_if(is_anchor)).first()
-    blocks, groups = chosen // ANCHOR_BLOCK + 1, count // CANDIDATE_GROUP + 1
+    blocks = chosen // ANCHOR_BLOCK + 1
+    # A small table is spread over all cores.
+    groups = max(count // CANDIDATE_GROUP + 1, items.sparkSession.sparkContext.defaultParallelism)
 
     def dealt(frame: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
         """Deal rows to their part and copy them to every part of the other side."""
         # New names for the columns, as both sides come from the same table.
         return frame.select(*(F.col(name).alias(name) for name in frame.columns),
-                            F.pmod(F.xxhash64("id"), F.lit(own_parts)).alias(own),
+                            F.pmod(F.xxhash64("id"), F.lit(own_parts)).cast("int").alias(own),
                             F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other))
 
     anchors = items.where(is_anchor)

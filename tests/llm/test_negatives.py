@@ -50,7 +50,10 @@ def test_hard_negatives_against_sorting(spark, monkeypatch, block, group, tile):
     table = spark.createDataFrame([(*row, "clash", 1, "clash") for row in [*rows, *unusable, rows[0]]],
                                   SCHEMA)
     items = negatives.whole_vectors(table, 256)
+    # Small partitions stay apart, as those of a large table do.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     found = negatives.hard_negatives(items, F.col("id") % 5 == 0, 4, 3, 90).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     padded = [(i, [float(np.float32(x)) for x in v], label) for i, v, label in rows]
     assert len(found) == len(set(found)) and set(map(tuple, found)) == plain(padded, 4, 3, 90)
     assert len(found) > 100
