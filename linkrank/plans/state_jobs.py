@@ -97,7 +97,7 @@ def write_rank_state(spark: SparkSession, folder: str) -> DataFrame:
     state = last_complete_state(_lines(spark, folder), _runs(spark, folder))
     path = fresh_dir(spark, "rank-state") + "/state"
     write_state(state.select("run_id", "url", "rank", "links"), path,
-                partition_by=["run_id"])
+                partition_by=["run_id"], linkable=True)
     back = read_state(read_state_folder(spark, path), ["run_id"])
     return _typed(back).select("run_id", "url", "rank", "links")
 

@@ -24,8 +24,8 @@ from linkrank.operators.order import number_rows, sorted_checkpoint
 # A rank is a decimal number with optional sign and exponent, or Infinity.
 RANK_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)\z"
 
-# Characters a text line cannot carry inside a field.
-_LINE_BREAKERS = "[\t\n\r,]"
+# Characters that a line cannot carry inside a url, and inside a link.
+_ENDS_URL, _ENDS_LINK = "[\t\n\r]", "[\t\n\r,]"
 
 
 def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -108,14 +108,17 @@ def rejected_lines(lines: DataFrame,
     return bad.unionByName(clashing).select(*snapshot, "line", "reason")
 
 
-def state_lines(state: DataFrame, links: str = "links") -> DataFrame:
+def state_lines(state: DataFrame, links: str = "links",
+                linkable: bool = False) -> DataFrame:
     """Format pages as state lines; fails on values a line cannot hold.
 
     ``state`` has ``url``, ``rank`` and the array column ``links``. The rank
-    is written in its shortest round-trip form (``Infinity`` included).
+    is written in its shortest round-trip form (``Infinity`` included). A url
+    may hold a comma, as it ends at a tab; with ``linkable`` it may not, so that
+    every page can also stand in a list of links.
     """
-    bad = F.col("url").rlike(_LINE_BREAKERS) | F.exists(
-        links, lambda x: x.rlike(_LINE_BREAKERS))
+    bad = F.col("url").rlike(_ENDS_LINK if linkable else _ENDS_URL) | F.exists(
+        links, lambda x: x.rlike(_ENDS_LINK))
     body = F.concat_ws("\t", "url", rank_text(F.col("rank")),
                        F.array_join(F.transform(links, lambda x: F.concat(
                            x, F.lit(","))), ""))
@@ -127,9 +130,9 @@ def state_lines(state: DataFrame, links: str = "links") -> DataFrame:
 
 
 def write_state(state: DataFrame, path: str, links: str = "links",
-                partition_by: Sequence[str] = ()) -> None:
+                partition_by: Sequence[str] = (), linkable: bool = False) -> None:
     """Write a rank state as text lines, one folder per partition value."""
-    lines = state_lines(state, links).select(*partition_by, "value")
+    lines = state_lines(state, links, linkable).select(*partition_by, "value")
     writer = lines.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

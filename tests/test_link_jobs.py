@@ -1,6 +1,7 @@
 """Anchor texts, link changes, host ranks and regions against plain Python."""
 
 import json
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ import pytest
 import brute_force
 from linkrank.plans import link_jobs
 from linkrank.session import fresh_dir
-from linkrank.sources.shards import read_shard_files
+from linkrank.sources.shards import read_crawl_metadata, read_shard_files
 
 SCHEMA = "url STRING, json STRING, segment_id BIGINT, shard INT"
 
@@ -156,3 +157,24 @@ def test_shard_files_are_read_with_their_segment_and_number(spark):
             f"{crawl}/{segment}/metadata-{shard:05d}")
         want.update((*pair, segment, shard) for pair in pairs)
     assert Counter(map(tuple, read_shard_files(spark, crawl).collect())) == want
+
+
+def test_only_the_chosen_shards_are_opened(spark, scratch):
+    for segment, shard in [(5, 0), (5, 1), (5, 2), (6, 0)]:
+        spark.sparkContext.parallelize([(f"u{segment}", f"{shard} é"), ("", "\n")], 2) \
+            .saveAsSequenceFile(f"{scratch}/{segment}/metadata-{shard:05d}")
+    for unreadable in ("5/metadata-00003", "7/metadata-00000"):
+        path = os.path.join(scratch, unreadable)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as file:
+            file.write("not a sequence file")
+    found = read_crawl_metadata(spark, scratch, 5, max_files=2)
+    assert Counter(map(tuple, found.collect())) == {("u5", "0 é"): 1, ("u5", "1 é"): 1, ("", "\n"): 2}
+    assert read_crawl_metadata(spark, scratch, 6).count() == 2
+    with pytest.raises(Exception, match="not a SequenceFile"):
+        read_crawl_metadata(spark, scratch, 5).collect()
+    with pytest.raises(ValueError):
+        read_crawl_metadata(spark, scratch, 5, max_files=0)
+    for segment, count in [(5, 5), (8, 1), (8, None)]:
+        with pytest.raises(FileNotFoundError):
+            read_crawl_metadata(spark, scratch, segment, count)

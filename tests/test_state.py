@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.plans.state_jobs import last_complete_state, resume_runs, \
-    step_state
+    step_state, write_rank_state
 from linkrank.session import fresh_dir
 from linkrank.sources.state import read_state, rejected_lines, \
     snapshot_counts, write_state
@@ -87,6 +87,21 @@ def test_text_round_trip_and_refusal(spark, lines):
         write_state(bad, fresh_dir(spark, "test-bad") + "/state")
 
 
+@pytest.mark.parametrize("mode", ["standard", "compat"])
+def test_steps_take_urls_with_commas_and_state_files_refuse_them(spark, mode):
+    folder = fresh_dir(spark, "test-commas")
+    lines = spark.createDataFrame([(1, 0, "http://a/x,y\t1.0\thttp://b,http://b,"),
+                                   (1, 0, "http://b\t1.0\t")], LINES_SCHEMA)
+    runs = spark.createDataFrame([(1, 0)], RUNS_SCHEMA)
+    found = {r["url"]: r["rank"] for r in step_state(lines, runs, f"{folder}/step", mode).collect()}
+    assert found == pytest.approx({"http://a/x,y": 0.15,
+                                   "http://b": 1.0 if mode == "standard" else 1.85})
+    lines.write.parquet(f"{folder}/rank_lines.parquet")
+    runs.write.parquet(f"{folder}/rank_runs.parquet")
+    with pytest.raises(Exception, match="tab, line break or comma"):
+        write_rank_state(spark, folder).collect()
+
+
 def _brute_step(state, mode, iterations=1):
     divisor = len if mode == "standard" else (lambda s: max(len(s) - 1, 0))
     pages = {u: links for u, (_, links) in state.items()}
