@@ -2,6 +2,7 @@
 
 A job works inside one run folder on shared storage::
 
+    <run>/settings  what the run was begun with; another start must say the same
     <run>/graph     link part of the rank state (written once, at ingest)
     <run>/errors    how many records could not be read
     <run>/iter00    rank part of snapshot 0: every page with rank 1.0
@@ -9,6 +10,9 @@ A job works inside one run folder on shared storage::
     <run>/iter01 .. rank part of the snapshot after each iteration
     <ranking>       'rank TAB url' lines, lowest rank first
 
+Edges are dealt to buckets by source and ranks by url, as many of each. So a step
+joins them where they lie, and only the sums per target are shuffled.
+
 The link part never changes between iterations, so it is written once; a
 snapshot ``k`` is ``iterNN`` joined with ``graph``. Every intermediate is a
 written table that the next step reads back: a lost executor costs at most
@@ -34,7 +38,8 @@ from linkrank.operators.graph import COMPAT, STANDARD, LinkGraph, ranked
 from linkrank.operators.order import one_row, positioned
 from linkrank.operators.parse import ERROR, classify_records, kept_captures
 from linkrank.plans.records import DEFAULT_SEGMENT, read_shards
-from linkrank.session import completed, fresh_dir, path_exists, unfinished, write_once
+from linkrank.session import Buckets, completed, fresh_dir, path_exists, same_settings, \
+    unfinished, write_once
 from linkrank.sources.state import read_ranking, write_ranking
 from linkrank.sources.tables import read_table
 
@@ -55,6 +60,31 @@ class Ingested:
     error_records: int
 
 
+#: A table with fewer rows in each shuffle partition gets buckets of SMALL_BUCKET rows.
+FULL_BUCKET, SMALL_BUCKET = 50_000, 250_000
+
+
+def buckets(graph: LinkGraph, run: str, column: str) -> Buckets:
+    """Buckets by ``column`` for the tables of a run; their number is noted in its folder."""
+    spark = graph.table.sparkSession
+    noted = completed(spark, run, "buckets")
+    if noted is None:
+        rows, partitions = graph.table.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+        number = partitions if rows >= partitions * FULL_BUCKET else rows // SMALL_BUCKET + 1
+        table = write_once(spark.range(1).select(F.lit(number).alias("number")), run, "buckets")
+    else:
+        table = spark.read.schema("number INT").parquet(noted)
+    return Buckets(table.first()[0], [*graph.keys, column])
+
+
+def write_snapshot0(graph: LinkGraph, run: str) -> DataFrame:
+    """Write every page with rank 1.0."""
+    by_url = buckets(graph, run, "url")
+    return write_once(
+        graph.pages.select(*graph.keys, "url", F.lit(INITIAL_RANK).alias("rank"))
+        .repartition(by_url.number, *by_url.columns), run, snapshot_name(0), buckets=by_url)
+
+
 def ingest(records: DataFrame, run: str, mode: str = STANDARD,
            keys: Sequence[str] = ()) -> Ingested:
     """Parse crawl records once and write the graph and snapshot 0.
@@ -77,10 +107,7 @@ def ingest(records: DataFrame, run: str, mode: str = STANDARD,
     errors = int(write_once(counted, run, "errors").first()[0])
     log.info("crawl ingest: %d records failed to parse", errors)
     graph = LinkGraph(table, mode, keys)
-    snap = write_once(
-        graph.pages.select(*keys, "url", F.lit(INITIAL_RANK).alias("rank")),
-        run, snapshot_name(0))
-    return Ingested(graph, snap, errors)
+    return Ingested(graph, write_snapshot0(graph, run), errors)
 
 
 @dataclass
@@ -110,13 +137,15 @@ def rank_graph(graph: LinkGraph, snapshot0: DataFrame, run: str,
     sources = pages.select(*keys, "url", F.col("n_links").alias("divisor"))
     ranks = ranked(snapshot0)
     targets = ranks.select(*keys, "url")
-    edges = write_once(R.weighted_edges(graph.counts, sources, targets, keys),
-                       run, "edges")
+    by_source, by_url = buckets(graph, run, "src"), buckets(graph, run, "url")
+    edges = write_once(
+        R.weighted_edges(graph.counts, sources, targets, keys)
+        .repartition(by_source.number, *by_source.columns), run, "edges", buckets=by_source)
     if on_step:
         on_step(0, ranks)
 
     def store(k: int, df: DataFrame) -> DataFrame:
-        out = write_once(df, run, snapshot_name(k))
+        out = write_once(df, run, snapshot_name(k), buckets=by_url)
         if on_step:
             on_step(k, out)
         return out
@@ -142,11 +171,12 @@ def order_and_write(ranks: DataFrame, ranking_path: str | None,
 
 @dataclass
 class Ranking:
-    """The ordered ranking and the ingest's error counter."""
+    """The ordered ranking, the ingest's error counter and where the text lies."""
 
     rows: DataFrame
     error_records: int
     run: str
+    text: str | None
 
 
 def run_ranking(records: DataFrame, run: str, ranking_path: str | None,
@@ -155,21 +185,27 @@ def run_ranking(records: DataFrame, run: str, ranking_path: str | None,
                 on_step: StepHook | None = None) -> Ranking:
     """Crawl records to the ordered ranking, as one restartable job.
 
-    Started again with the same ``run`` it keeps every finished table. A
-    ``ranking_path`` inside ``run`` is part of that: a finished ranking stays,
-    a stopped one is written anew beside it. Elsewhere an existing
-    ``ranking_path`` fails the job before any work.
+    Started again with the same ``run`` it keeps every finished table, so the
+    records and settings must be the same; only ``iterations`` may differ. A
+    ``ranking_path`` inside ``run`` is part of that. The number of steps is added
+    to its name (``ranking05``); a finished ranking stays, a stopped one is written
+    anew beside it. Elsewhere an existing ``ranking_path`` fails the job before any
+    work.
     """
     spark: SparkSession = records.sparkSession
+    text = ranking_path
     if ranking_path is not None and ranking_path.startswith(f"{run}/"):
-        ranking_path = unfinished(spark, ranking_path)
+        same = f"{ranking_path}{iterations:02d}"
+        ranking_path = unfinished(spark, same)
+        text = ranking_path or completed(spark, *same.rsplit("/", 1))
     elif ranking_path is not None and path_exists(spark, ranking_path):
         raise FileExistsError(f"ranking output already exists: {ranking_path}")
+    same_settings(spark, run, mode=mode, damping=damping, keys=list(keys))
     got = ingest(records, run, mode, keys)
     final = rank_graph(got.graph, got.snapshot0, run, iterations, damping,
                        on_step)
     rows = order_and_write(final.ranks, ranking_path, keys)
-    return Ranking(rows, got.error_records, run)
+    return Ranking(rows, got.error_records, run, text)
 
 
 # --- table jobs --------------------------------------------------------------
@@ -181,7 +217,7 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 def _ranking_job(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     run = fresh_dir(spark, f"rank-{mode}")
     result = run_ranking(_records(spark, folder), run, f"{run}/ranking", mode)
-    log.info("ranking written to %s/ranking (%d error records)", run,
+    log.info("ranking written to %s (%d error records)", result.text,
              result.error_records)
     return result.rows
 
@@ -306,8 +342,7 @@ def rank_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
     for mode in (STANDARD, COMPAT):
         graph = LinkGraph(write_once(LinkGraph.aggregate(kept, mode),
                                      f"{run}/{mode}", "graph"), mode)
-        start = write_once(graph.pages.select("url", F.lit(INITIAL_RANK).alias("rank")),
-                           f"{run}/{mode}", snapshot_name(0))
+        start = write_snapshot0(graph, f"{run}/{mode}")
         ranks[mode] = rank_graph(graph, start, f"{run}/{mode}").ranks
     both = ranks[STANDARD].select("url", F.col("rank").alias("rank_standard")) \
         .join(ranks[COMPAT].select("url", F.col("rank").alias("rank_compat")),
@@ -335,9 +370,7 @@ def write_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     an existing one is exercised by :func:`run_ranking` itself.
     """
     run = fresh_dir(spark, "write-ranking")
-    path = f"{run}/ranking"
-    run_ranking(_records(spark, folder), run, path)
-    return read_ranking(spark, path)
+    return read_ranking(spark, run_ranking(_records(spark, folder), run, f"{run}/ranking").text)
 
 
 def rank_crawl_shards(spark: SparkSession, folder: str, max_files: int,

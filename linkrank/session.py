@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -74,23 +77,73 @@ def unfinished(spark: SparkSession, path: str) -> str | None:
     return f"{path}.retry-{uuid.uuid4().hex[:8]}" if path_exists(spark, path) else path
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows dealt to ``number`` buckets by the hash of ``columns``.
+
+    Tables with equal buckets are joined on these columns without a shuffle.
+    """
+
+    number: int
+    columns: Sequence[str]
+
+    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """A table that was written in these buckets.
+
+        Spark learns of buckets from a table's definition alone, so there is one for
+        as long as it takes to read it. Dropping it leaves the files in place.
+        """
+        table = f"linkrank_{uuid.uuid4().hex}"
+        columns, keys = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), \
+            ", ".join(f"`{name}`" for name in self.columns)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({keys}) "
+                  f"INTO {self.number} BUCKETS LOCATION {{path}}", path=path)
+        try:
+            return spark.table(table).select("*")
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+
+    def write(self, df: DataFrame, path: str) -> None:
+        """Write ``df`` in these buckets as Parquet files under a new ``path``."""
+        table = f"linkrank_{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").bucketBy(self.number, *self.columns) \
+            .option("path", path).saveAsTable(table)
+        df.sparkSession.sql(f"DROP TABLE {table}")
+
+
 def write_once(df: DataFrame, base: str, name: str,
-               partition_by: Sequence[str] = ()) -> DataFrame:
+               partition_by: Sequence[str] = (), buckets: Buckets | None = None) -> DataFrame:
     """Write ``df`` as Parquet to ``base/name`` unless a finished copy exists.
 
     Returns the finished table read back. A stopped earlier attempt is left
     in place and the write goes to a new ``name.retry-...`` folder, so a
-    restarted job redoes only the steps that never finished.
+    restarted job redoes only the steps that never finished. A finished copy
+    must have been written in the same ``buckets``.
     """
     spark = df.sparkSession
     target = unfinished(spark, f"{base}/{name}")
-    if target is not None:
+    if target is not None and buckets:
+        buckets.write(df, target)
+    elif target is not None:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+    path = target or completed(spark, base, name)
+    if buckets:
+        return buckets.read(spark, path, df.schema)
     # With the schema stated, a step that no run took reads back as no rows.
-    return spark.read.schema(df.schema).parquet(target or completed(spark, base, name))
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def same_settings(spark: SparkSession, base: str, **settings: object) -> None:
+    """Note the settings of a run in its folder, or refuse others than it was begun with."""
+    mine = {name: json.dumps(value) for name, value in settings.items()}
+    noted = {row["name"]: row["value"] for row in write_once(
+        spark.createDataFrame(list(mine.items()), "name STRING, value STRING").coalesce(1),
+        base, "settings").collect()}
+    if noted != mine:
+        raise ValueError(f"{base} was begun with the settings {noted}, not {mine}")
 
 
 def finished_folders(spark: SparkSession, base: str, prefix: str,

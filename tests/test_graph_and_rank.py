@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from linkrank.operators.graph import COMPAT, STANDARD, LinkGraph, adjacency, \
     compat_slots
 from linkrank.operators.parse import kept_captures
+from linkrank.operators.rank import step
+from linkrank.plans import crawl
 from linkrank.plans.crawl import run_ranking
 from linkrank.session import fresh_dir
 
@@ -116,12 +118,25 @@ def test_ranking_text_is_written_in_order_and_not_overwritten(spark,
     run = fresh_dir(spark, "test-ranking-text")
     path = f"{run}/ranking"
     result = run_ranking(case_records, run, path)
-    files = sorted(Path(path.removeprefix("file:")).glob("part-*"))
+    files = sorted(Path(result.text.removeprefix("file:")).glob("part-*"))
     lines = [line for file in files for line in file.read_text().splitlines()]
     want = sorted(result.rows.collect(), key=lambda r: r["position"])
     assert lines == [f"{r['rank']}\t{r['url']}" for r in want]
     with pytest.raises(FileExistsError):
-        run_ranking(case_records, fresh_dir(spark, "again"), path)
+        run_ranking(case_records, fresh_dir(spark, "again"), result.text)
+
+
+def test_a_step_shuffles_only_the_sums_per_target(spark, data_dir, capsys, monkeypatch):
+    monkeypatch.setattr(crawl, "FULL_BUCKET", 10)
+    run = fresh_dir(spark, "test-buckets")
+    got = crawl.ingest(_odd(spark, data_dir), run)
+    ranked = crawl.rank_graph(got.graph, got.snapshot0, run, 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    step(ranked.ranks, ranked.edges, ranked.targets).explain()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(dst" in plan
+    assert plan.count("Bucketed: true") == 3
 
 
 def test_keyed_ranking_equals_separate_runs(spark, data_dir):

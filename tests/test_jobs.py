@@ -9,6 +9,7 @@ import brute_force
 from linkrank.operators.parse import classify_records
 from linkrank.plans import crawl, graph_jobs, records
 from linkrank.session import fresh_dir
+from linkrank.sources.state import read_ranking
 
 SCHEMA = "url STRING, json STRING, segment_id BIGINT, shard INT"
 
@@ -139,8 +140,14 @@ def test_ranking_continues_in_its_folder_and_shards_are_required(spark, odd, row
     first = crawl.run_ranking(table, run, f"{run}/ranking", iterations=2)
     again = crawl.run_ranking(table, run, f"{run}/ranking", iterations=3)
     assert again.error_records == first.error_records
-    whole = crawl.run_ranking(table, fresh_dir(spark, "test-whole"), None, iterations=3)
-    assert result(again.rows.select("url")) == result(whole.rows.select("url"))
+    pages, _ = brute_force.ingest(r[:2] for r in rows)
+    for ranking, steps in ((first, 2), (again, 3)):
+        want = pytest.approx(brute_force.pagerank(pages, steps), rel=1e-9)
+        assert {r["url"]: r["rank"] for r in ranking.rows.collect()} == want
+        assert {r["url"]: r["rank"] for r in read_ranking(spark, ranking.text).collect()} == want
+    for other in ({"damping": 0.5}, {"mode": "compat"}, {"keys": ["segment_id"]}):
+        with pytest.raises(ValueError, match="was begun with"):
+            crawl.run_ranking(table, run, f"{run}/ranking", **other)
     with pytest.raises(TypeError):
         crawl.rank_crawl_shards(spark, odd)
     with pytest.raises(ValueError):
