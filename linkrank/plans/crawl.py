@@ -100,10 +100,11 @@ def ingest(records: DataFrame, run: str, mode: str = STANDARD,
                          observation=observed)
     resumed = completed(spark, run, "graph") is not None
     table = write_once(LinkGraph.aggregate(kept, mode, keys), run, "graph")
+    # Where no row arrives, Spark may drop the observation from the plan.
     counted = classify_records(records).agg(
-        F.count_if(F.col("outcome") == ERROR).alias("error_records")) if resumed \
+        F.count_if(F.col("outcome") == ERROR).alias("error_records")) if resumed or table.isEmpty() \
         else spark.range(1).select(
-            F.lit(int(observed.get.get("error_records") or 0)).alias("error_records"))
+            F.lit(int(observed.get.get("error_records") or 0)).cast("long").alias("error_records"))
     errors = int(write_once(counted, run, "errors").first()[0])
     log.info("crawl ingest: %d records failed to parse", errors)
     graph = LinkGraph(table, mode, keys)
