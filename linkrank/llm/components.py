@@ -8,7 +8,22 @@ from pyspark.sql import functions as F
 from linkrank.session import checkpoint_root
 
 
-def _stars(links: DataFrame, larger: bool) -> DataFrame:
+#: A key with over one in this many rows counts as hot, so there are fewer hot keys than this.
+HOT_SHARE = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Join each row with the one row of ``groups`` for its ``key``.
+
+    ``size`` counts a group's rows and ``total`` those of all. The few groups that are large
+    are broadcast, so their rows stay where they are; the rest meet by a shuffle.
+    """
+    large = F.broadcast(groups.where(F.col(size) > total / HOT_SHARE))
+    return rows.join(large, key).unionByName(
+        rows.join(large.select(key), key, "left_anti").join(groups, key))
+
+
+def _stars(links: DataFrame, larger: bool, total: int) -> DataFrame:
     """Tie the neighbours of each node to its smallest one.
 
     ``larger`` moves the neighbours above the node, otherwise those below it
@@ -19,9 +34,9 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
     if larger:
         ends = ends.unionByName(links.select(F.col("b").alias("node"),
                                              F.col("a").alias("other")))
-    least = ends.groupBy("node").agg(F.min("other").alias("least")) \
+    least = ends.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("size")) \
         .withColumn("least", F.least("node", "least"))
-    moved = ends.join(least, "node")
+    moved = join_groups(ends, least, "node", "size", total)
     if larger:
         moved = moved.where(F.col("other") > F.col("node"))
     else:
@@ -46,7 +61,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     state, before = None, ()
     while state != before:
         before = state
-        stars = _stars(_stars(stars, larger=True), larger=False).checkpoint()
+        total = stars.count()
+        stars = _stars(_stars(stars, True, total), False, total).checkpoint()
         state = stars.agg(F.count("*"), F.sum(F.hash("a", "b")),
                           F.bit_xor(F.xxhash64("a", "b"))).first()
     members = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -29,23 +29,47 @@ STRETCH_WORDS = 26
 #: Benchmark words joined at once. Their seeds are broadcast, so this bounds
 #: the memory; a larger benchmark is joined in several blocks.
 BLOCK_WORDS = 1_000_000
+#: Words of a document that are searched at once, or more where items are very long.
+PIECE_WORDS = 1024
 
 
-def word_hashes(text: Column) -> Column:
-    """Hashes of a text's lower-case words."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+")
+def lower_words(text: Column) -> Column:
+    """A text's words in lower case."""
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))),
+                            r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+\z", "")
+    return F.split(text, r"[\x20\x09-\x0D]+")
+
+
+def hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
+def pieces(docs: DataFrame, longest: int) -> DataFrame:
+    """Overlapping pieces of each document as (doc_id, first, words).
+
+    Every stretch of twice ``longest`` words lies in one piece whole. All that is later
+    held for a piece at once is bounded, however long the document.
+    """
+    size = max(PIECE_WORDS, 4 * longest)
+    return (docs.select("doc_id", lower_words(F.col("text")).alias("all"))
+            .select("doc_id", "all", F.explode(F.sequence(
+                F.lit(0), F.size("all") - 1, F.lit(size - 2 * longest))).alias("first"))
+            .select("doc_id", "first", hashes(F.slice("all", F.col("first") + 1, size)).alias("words")))
+
+
+def seed_of(mask: Column, at: Column) -> Column:
+    """Hash of the words that a mask picks around a place of ``words``."""
+    def picked(number: int) -> Column:
+        return F.xxhash64(F.lit(number), *(F.get("words", at + offset) for offset in MASKS[number]))
+
+    return F.coalesce(*(F.when(mask == number, picked(number)) for number in range(len(MASKS))))
+
+
 def seeds(frame: DataFrame) -> DataFrame:
     """A row for each mask at each word of ``words``: its ``seed`` and place ``at``."""
-    def picked(number: int, mask: tuple[int, ...]) -> Column:
-        return F.xxhash64(F.lit(number), *(F.get("words", F.col("at") + offset)
-                                           for offset in mask))
-
+    masks = F.array(*(F.lit(number) for number in range(len(MASKS))))
     return frame.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - 1))) \
-        .withColumn("seed", F.explode(F.array(*(
-            picked(number, mask) for number, mask in enumerate(MASKS)))))
+        .withColumn("mask", F.explode(masks)).withColumn("seed", seed_of(F.col("mask"), F.col("at")))
 
 
 def in_order(words: Column, item: Column, start: Column, band: Column) -> Column:
@@ -65,25 +89,24 @@ def in_order(words: Column, item: Column, start: Column, band: Column) -> Column
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame,
-               similarity: float = SIMILARITY) -> DataFrame:
+               similarity: float = SIMILARITY, stretch_words: int = STRETCH_WORDS) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     Returns ``doc_id``, ``item_id``, ``start`` (the item's first word in the
     document, from 0), ``n_words`` of the item and ``n_equal``, for the best
     place of each pair. At least ``similarity`` of the item's words, or of some
-    STRETCH_WORDS of them in a row, must be equal and in place. For the whole item
+    ``stretch_words`` of them in a row, must be equal and in place. For the whole item
     it is enough that they are in order, with no more words dropped or added than
     may differ. Items of fewer than SHORTEST_ITEM words are too short to tell and
     never match. Null texts count as empty, and rows that share an id as one
     document or item.
     """
     items = (benchmark.where(F.col("text").isNotNull())
-             .select("item_id", word_hashes(F.trim(F.regexp_replace(
-                 "text", r"[\x20\x09-\x0D]+", " "))).alias("words"))
+             .select("item_id", hashes(lower_words(F.col("text"))).alias("words"))
              .where(F.size("words") >= SHORTEST_ITEM).distinct())
-    corpus = seeds(docs.select("doc_id", word_hashes(F.col("text")).alias("words")))
-    total = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    blocks = total // BLOCK_WORDS + 1
+    total, longest = items.agg(F.sum(F.size("words")), F.max(F.size("words"))).first()
+    corpus = seeds(pieces(docs, longest or 1))
+    blocks = (total or 0) // BLOCK_WORDS + 1
     start, least = F.col("start"), F.size("item") * similarity
     same = F.transform("item", lambda word, k: F.coalesce(
         (word == F.get("words", start + k)).cast("int"), F.lit(0)))
@@ -92,13 +115,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
         return F.aggregate(flags, F.lit(0), lambda a, b: a + b)
 
     stretch = F.exists(F.sequence(F.lit(1), F.size("item")), lambda k: total_of(
-        F.slice("same", k, STRETCH_WORDS)) >= STRETCH_WORDS * similarity)
+        F.slice("same", k, stretch_words)) >= stretch_words * similarity)
     ordered = in_order(F.col("words"), F.col("item"), start,
                        F.floor(F.size("item") - least).cast("int"))
 
     def leaks(block: DataFrame) -> DataFrame:
-        probes = seeds(block).select("seed", "item_id", F.col("at").alias("_item_at"))
-        return (corpus.join(F.broadcast(probes), "seed")
+        before, plain = (seed_of(F.col("mask"), F.col("at") - 1), seed_of(F.lit(0), F.col("at")))
+        probes = seeds(block).select(F.col("seed").alias("_seed"), "item_id", F.col("at").alias("_item_at"),
+                                     before.alias("_before"), plain.alias("_plain"))
+        # A hit right after another, or at a place where the first mask also hits, lines the
+        # item up in the same way, so one will do. Else each place of a repeated word would be
+        # tried with each of its places in the item.
+        first = ((F.col("at") == 0) | (F.col("_item_at") == 0) | (before != F.col("_before"))) \
+            & ((F.col("mask") == 0) | (plain != F.col("_plain")))
+        return (corpus.join(F.broadcast(probes), (F.col("seed") == F.col("_seed")) & first)
                 .join(F.broadcast(block.withColumnRenamed("words", "item")), "item_id")
                 .withColumn("start", F.col("at") - F.col("_item_at"))
                 .withColumn("same", same).withColumn("in_place", total_of(F.col("same")))
@@ -106,7 +136,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
                 .withColumn("n_equal", F.when(F.col("in_place") >= least, F.col("in_place"))
                             .otherwise(ordered))
                 .where((F.col("n_equal") >= least) | stretch)
-                .select("doc_id", "item_id", "start", F.size("item").alias("n_words"), "n_equal",
+                .select("doc_id", "item_id", (F.col("first") + F.col("start")).alias("start"),
+                        F.size("item").alias("n_words"), "n_equal",
                         F.when(F.col("in_place") >= least, 0)
                         .otherwise(-F.array_position("same", 1)).alias("lead")))
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.components import join_groups
 from linkrank.session import checkpoint_root
 from linkrank.sources.tables import read_table
 
@@ -54,10 +55,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     alike = rows.where(F.col("_digest").isNotNull())
     groups = alike.groupBy("_digest").agg(
-        F.min(id_col).alias("keep_id"), F.count("*").alias("group_size"))
+        F.min(id_col).alias("keep_id"), F.count("*").alias("group_size")).checkpoint()
     alone = rows.where(F.col("_digest").isNull()).withColumns(
         {"keep_id": F.col(id_col), "group_size": F.lit(1).cast("long")})
-    return alike.join(groups, "_digest").unionByName(alone).select(
+    found = join_groups(alike, groups, "_digest", "group_size", rows.count())
+    return found.unionByName(alone).select(
         id_col, *carry, "keep_id", "group_size",
         F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache, partial
@@ -23,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from linkrank.llm.texts import slices
 from linkrank.sources.tables import read_table
@@ -32,7 +34,10 @@ END_OF_DOCUMENT = 0
 #: Cost of a piece of n tokens: n + QUADRATIC_COST * n * n.
 QUADRATIC_COST = 1 / 512
 
-RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Two forms of one vocabulary. Both give the same ids; the first is read several times
+#: faster, but its library fails on white space of some 200,000 characters in a row.
+RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+LONG_SPACE = 50_000
 SPECIAL = {"<|endoftext|>": 50256}
 _PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
             r"|\s+(?!\S)|\s+")
@@ -50,8 +55,16 @@ def _encoding(folder: str) -> tiktoken.Encoding:
                              special_tokens=SPECIAL)
 
 
+@cache
+def _tokenizer(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+
+
 def token_ids(text: str, folder: str) -> np.ndarray:
     """The text's token ids and the end mark."""
+    if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+        ids = _tokenizer(folder).encode(text, add_special_tokens=False).ids
+        return np.array([*ids, END_OF_DOCUMENT], "<u4")
     encoding = _encoding(folder)
     special = any(mark in text for mark in SPECIAL)
     ids = encoding.encode(text, allowed_special="all") if special \

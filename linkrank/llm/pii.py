@@ -28,8 +28,9 @@ from linkrank.sources.tables import read_table
 #: Kinds in their order within a text position; the last two come from the trees.
 KINDS = ("email", "ip", "card", "phone", "number", "spelled_email")
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Takes every run of letters that may begin an address once, with or without the rest.
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<!\w)\(?[0-9](?:[\x20().\-/]{0,2}[0-9]){6,15}(?!\w)")
@@ -67,7 +68,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of the strict patterns, in order."""
     spans = []
     if "@" in text:
-        spans += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text)]
+        spans += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text) if m[1]]
     spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
               if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255
                      for part in m[0].split("."))]
@@ -167,16 +168,21 @@ def text_pii(texts: list[str], model: trees.Trees,
     was taken before it.
     """
     base = [pattern_spans(text) for text in texts]
-    proposed = [(at, span) for at, text in enumerate(texts)
-                for span in candidates(text)
-                if all(span[2] <= s or e <= span[0] for s, _, e in base[at])]
     taken = [list(spans) for spans in base]
+    proposed, covered = [], {}
+    for at, text in enumerate(texts):
+        if spans := candidates(text):
+            covered[at] = bytearray(len(text))
+            for start, _, end in base[at]:
+                covered[at][start:end] = b"\1" * (end - start)
+            proposed += [(at, span) for span in spans if not any(covered[at][span[0]:span[2]])]
     if proposed:
         scores = model.score(np.array([features(texts[at], span)
                                        for at, span in proposed], float))
         for score, at, span in sorted(((-s, *p) for s, p in zip(scores, proposed)
                                        if s >= threshold)):
-            if all(span[2] <= s or e <= span[0] for s, _, e in taken[at]):
+            if not any(covered[at][span[0]:span[2]]):
+                covered[at][span[0]:span[2]] = b"\1" * (span[2] - span[0])
                 taken[at].append(span)
     return [(strict, sorted(spans)) for strict, spans in zip(base, taken)]
 
