@@ -158,7 +158,7 @@ def remove_known_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     ``n_removed``, ``kept_sha256`` (kept words joined by one space) and
     ``n_factors``, one row per row of ``docs``. Null texts count as empty.
     Rows that share an id never remove each other's words; null ids count as
-    one id that is larger than all others.
+    one id that is larger than all others. ``doc_id`` must be a number.
     """
     return compare(
         docs, lambda chunk, texts, slots: _Chunk(texts, slots, window).groups_parcel(),

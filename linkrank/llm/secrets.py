@@ -4,10 +4,11 @@ Two layers look at every text:
 
 * plain patterns for well-known shapes: ``password=...`` assignments, access
   key ids and long hexadecimal strings;
-* an assignment-aware lexer. It reads ``name = literal``, ``name: literal``,
-  ``"name": "literal"`` and ``name = other_name`` pairs, follows constants
-  through names (``k = "..."; client_secret = k``) and scores each literal by
-  the most telling name that it reaches.
+* an assignment-aware lexer. It reads ``name = literal``, ``name: type = literal``,
+  ``"name": "literal"``, ``table["name"] = literal``, ``<name>literal</name>`` and
+  ``name = other_name`` pairs, follows constants through names, wherever these are
+  set (``k = "..."; client_secret = k``), and scores each literal by the most telling
+  name that it reaches.
 
 Spans are (kind, start, end) in code points with an exclusive end.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +37,11 @@ MIN_VALUE = 8
 
 _PAIR = re.compile(
     r"""(?<![A-Za-z0-9_])(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,99})["']?[\x20\t]*"""
+    r"""(?:\][\x20\t]*)?(?::[\x20\t]*[A-Za-z_][A-Za-z0-9_.<>\[\]]{0,99}[\x20\t]*(?==[^=]))?"""
     r"""(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*"""
-    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'"""
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'"""
     r"""|(?P<bare>[^\s"'`,;(){}\[\]<>]+))""")
+_ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,99})>(?P<element>[^<>\n]+)</(?P=name)>")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 #: How telling a word in a variable's name is.
@@ -46,6 +50,8 @@ SENSITIVE = {
     "credential": 3, "credentials": 3, "apikey": 3, "token": 2, "pass": 2,
     "auth": 1, "access": 1, "api": 1, "private": 1, "signing": 1, "key": 1,
 }
+#: Web addresses without a password, and paths of files.
+_PLACE = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://(?!.*:.*@)|(~|\.{0,2})(/[A-Za-z0-9_.-]+){2,}/?\Z")
 #: Name and literal together need this score.
 MIN_SCORE = 4
 _PLACEHOLDER = re.compile(r"(?i)(x+|\*+|\.+|<.*>|\$\{?.*|%\(?.*|change_?me|"
@@ -60,7 +66,7 @@ def name_score(name: str) -> int:
 
 def literal_score(value: str) -> int:
     """How much a literal looks like a random or chosen credential (0 to 3)."""
-    if len(value) < MIN_VALUE or " " in value or _PLACEHOLDER.match(value):
+    if len(value) < MIN_VALUE or " " in value or _PLACEHOLDER.match(value) or _PLACE.match(value):
         return 0
     classes = (any(c.isdigit() for c in value) + any(c.islower() for c in value)
                + any(c.isupper() for c in value)
@@ -73,15 +79,22 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or by constants."""
     literals: dict[tuple[int, int], list] = {}
     holds: dict[str, tuple[int, int]] = {}
-    for pair in _PAIR.finditer(text):
+    later = []
+    for pair in chain(_PAIR.finditer(text), _ELEMENT.finditer(text)):
         name, kind = pair["name"], pair.lastgroup
         value = pair[kind]
         span = holds.get(value) if kind == "bare" else None
         if span is None:
             span = pair.span(kind)
             literals[span] = [value, 0]
+            if kind == "bare":
+                later.append((value, span))
         holds[name] = span
         literals[span][1] = max(literals[span][1], name_score(name))
+    for value, span in reversed(later):  # names that are only set after their use
+        if (known := holds.get(value, span)) != span:
+            literals[known][1] = max(literals[known][1], literals[span][1])
+            literals[span][1] = 0
     return [span for span, (value, named) in literals.items()
             if named > 1 and (shape := literal_score(value))
             and named + shape >= MIN_SCORE]

@@ -5,7 +5,7 @@ by 64-bit hashes and sends every distinct name once, sorted into slots. A slot
 collects the names of all chunks, sorts them and answers each chunk with the
 first chunk that holds the name. A piece that most documents share is thus sent
 once per chunk, not once per document, and no task holds more than a slot or a
-chunk. Both are numbered by ``spark.sql.shuffle.partitions``.
+chunk. Their numbers follow the size of the corpus, so tasks do not grow with it.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 ALONE = -1
 #: Bytes hashed at once, unless one text is longer.
 PART_BYTES = 1 << 20
+#: Text in a chunk, about.
+CHUNK_BYTES = 4 << 20
+#: A small corpus is still cut into four chunks for each of so many slots.
+LEAST_SLOTS = 4
 _BASE = 0x9E3779B97F4A7C15
 #: A random number for each byte value.
 _BYTES = np.random.default_rng(2024).integers(0, 2 ** 64, 256, np.uint64)
@@ -107,7 +111,8 @@ def document_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
     Chunks are ranges of ids, so an id in an earlier chunk is smaller. Null
     ids count as the largest.
     """
-    slots = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slots = max(LEAST_SLOTS, -(-size // (4 * CHUNK_BYTES)))
     shares = [k / (4 * slots) for k in range(1, 4 * slots)]
     bounds = np.unique(docs.approxQuantile("doc_id", shares, 0.05 / slots))
 
@@ -124,7 +129,7 @@ def document_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
                 names=["chunk", "texts"])
 
     return docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")) \
-        .mapInArrow(deal, "chunk int, texts binary"), slots
+        .mapInArrow(deal, "chunk int, texts binary").repartition(4 * slots, "chunk"), slots
 
 
 def to_planes(values: np.ndarray) -> bytes:
@@ -194,9 +199,9 @@ def _answer(table: pa.Table) -> pa.Table:
                            pa.binary())})
 
 
-def answered(sent: DataFrame) -> DataFrame:
+def answered(sent: DataFrame, slots: int) -> DataFrame:
     """For every row of SENT the owners of its names, as rows of ANSWERED."""
-    return sent.groupBy("slot").applyInArrow(_answer, ANSWERED)
+    return sent.repartition(slots, "slot").groupBy("slot").applyInArrow(_answer, ANSWERED)
 
 
 def compare(docs: DataFrame, ask: Callable, ask_again: Callable, finish: Callable,
@@ -220,7 +225,7 @@ def compare(docs: DataFrame, ask: Callable, ask_again: Callable, finish: Callabl
 
     first = answered(grouped.applyInArrow(
         lambda texts: ask(number(texts), unpacked(texts), slots)
-        .send(1, number(texts)), SENT))
-    again = answered(grouped.cogroup(first.groupBy("chunk")).applyInArrow(second, SENT))
+        .send(1, number(texts)), SENT), slots)
+    again = answered(grouped.cogroup(first.groupBy("chunk")).applyInArrow(second, SENT), slots)
     return grouped.cogroup(first.unionByName(again).groupBy("chunk")).applyInArrow(
         lambda texts, answers: finish(number(texts), unpacked(texts), slots, answers), schema)

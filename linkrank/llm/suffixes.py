@@ -155,6 +155,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept_sha256``, one row per row of ``docs``. Repeated rows are equal
     documents, so they lose all their long strings. Null texts count as empty.
+    ``doc_id`` must be a number.
     """
     return compare(
         docs, lambda chunk, texts, slots: _Chunk(texts, slots, length).ranks,
