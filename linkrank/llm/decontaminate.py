@@ -57,19 +57,22 @@ def pieces(docs: DataFrame, longest: int) -> DataFrame:
             .select("doc_id", "first", hashes(F.slice("all", F.col("first") + 1, size)).alias("words")))
 
 
-def seed_of(mask: Column, at: Column) -> Column:
+def picked(mask: int, at: Column) -> Column:
     """Hash of the words that a mask picks around a place of ``words``."""
-    def picked(number: int) -> Column:
-        return F.xxhash64(F.lit(number), *(F.get("words", at + offset) for offset in MASKS[number]))
-
-    return F.coalesce(*(F.when(mask == number, picked(number)) for number in range(len(MASKS))))
+    return F.xxhash64(F.lit(mask), *(F.get("words", at + offset) for offset in MASKS[mask]))
 
 
 def seeds(frame: DataFrame) -> DataFrame:
     """A row for each mask at each word of ``words``: its ``seed`` and place ``at``."""
-    masks = F.array(*(F.lit(number) for number in range(len(MASKS))))
-    return frame.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - 1))) \
-        .withColumn("mask", F.explode(masks)).withColumn("seed", seed_of(F.col("mask"), F.col("at")))
+    return frame.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - 1))).select(
+        "*", F.posexplode(F.array(*(picked(mask, F.col("at")) for mask in range(len(MASKS)))))
+        .alias("mask", "seed"))
+
+
+def seed_before() -> Column:
+    """The seed of the same mask one place before."""
+    return F.coalesce(*(F.when(F.col("mask") == mask, picked(mask, F.col("at") - 1))
+                        for mask in range(len(MASKS))))
 
 
 def in_order(words: Column, item: Column, start: Column, band: Column) -> Column:
@@ -120,7 +123,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
                        F.floor(F.size("item") - least).cast("int"))
 
     def leaks(block: DataFrame) -> DataFrame:
-        before, plain = (seed_of(F.col("mask"), F.col("at") - 1), seed_of(F.lit(0), F.col("at")))
+        before, plain = seed_before(), picked(0, F.col("at"))
         probes = seeds(block).select(F.col("seed").alias("_seed"), "item_id", F.col("at").alias("_item_at"),
                                      before.alias("_before"), plain.alias("_plain"))
         # A hit right after another, or at a place where the first mask also hits, lines the
