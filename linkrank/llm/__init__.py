@@ -10,6 +10,8 @@ texts and never move the corpus, or a group of equal rows, through one task.
 * ``suffixes``, ``passages``      -- find long strings that documents share
 * ``decontaminate``               -- find documents that hold benchmark items
 * ``packing``                     -- cut token ids into training sequences
+* ``toxicity``                    -- score documents by their most toxic passages
+* ``negatives``, ``turns``        -- mine hard negatives, repair conversations
 
 A missing text counts as an empty one everywhere.
 """
