@@ -71,6 +71,50 @@ def test_hubs_and_authorities(spark, crawl):
     assert {u: a for u, (_, a) in found.items()} == pytest.approx(authority, rel=1e-9, abs=1e-15)
 
 
+def distances(pages):
+    """How many pages lead to each page, by their distance."""
+    sources = {u: set() for u in pages}
+    for u, found in pages.items():
+        for t in found:
+            if t in pages and t != u:
+                sources[t].add(u)
+    near = {}
+    for u in pages:
+        seen, edge, near[u] = {u}, {u}, []
+        while edge := {s for t in edge for s in sources[t]} - seen:
+            seen |= edge
+            near[u].append(len(edge))
+    return near
+
+
+def check_closeness(found, pages, clicks):
+    errors = []
+    assert set(found) == set(pages)
+    for u, sizes in distances(pages).items():
+        want = (sum(n / d for d, n in enumerate(sizes, 1)), sum(sizes[:clicks]))
+        if not sizes:
+            assert found[u] == (0, 0)
+        errors += [abs(a - b) / b for a, b in zip(found[u], want) if b]
+    assert max(errors) < 0.15 and sum(errors) / len(errors) < 0.05
+
+
+@pytest.mark.parametrize("clicks", [1, 3])
+def test_closeness(spark, crawl, clicks):
+    folder, pages = crawl
+    check_closeness(rows(jobs.page_closeness(spark, folder, clicks), "closeness", "pages_within"),
+                    pages, clicks)
+
+
+def test_closeness_of_many_pages(spark):
+    """A made-up crawl of 3,000 pages, more than sketches list one by one, ending in a chain."""
+    pick = random.Random(5)
+    names = [f"http://{n:04d}" for n in range(3000)]
+    pages = {u: pick.choices(names[:2990], k=3) for u in names[:2990]}
+    pages |= {a: [b] for a, b in zip(names[2989:], names[2990:])} | {names[-1]: []}
+    found = jobs.page_closeness(spark, crawl_of(spark, pages.items()))
+    check_closeness(rows(found, "closeness", "pages_within"), pages, 3)
+
+
 def test_clustering(spark, crawl):
     folder, pages = crawl
     near, want = neighbours(pages), {}
