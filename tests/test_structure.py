@@ -126,6 +126,35 @@ def test_clustering(spark, crawl):
     assert found == want and any(t for _, t, _ in want.values())
 
 
+def mirrored_graph():
+    """Made-up farms: nearly equal link lists, chains of them, equal ones and close misses."""
+    pick = random.Random(8)
+    menu = [f"http://menu/{n}" for n in range(40)]
+    pages = {f"http://farm/{n:02d}": menu + [f"own{n}-{i}" for i in range(n % 6)] for n in range(60)}
+    for n in range(12):
+        pages[f"http://chain/{n:02d}"] = [f"c{i}" for i in range(n, n + 10)]
+    for n in range(80):
+        pages[f"http://mixed/{n:02d}"] = pick.sample(menu[:9], pick.randint(1, 6)) * 2
+        pages[f"http://few/{n:02d}"] = ["http://menu/0"] + [f"f{pick.randrange(6)}" for _ in range(n % 5)]
+    return {**pages, "http://none": [], "http://nothing": [], "ftp://farm": menu}
+
+
+@pytest.mark.parametrize("share", [0.8, 0.55])
+def test_link_farms(spark, share):
+    pages = mirrored_graph()
+    sets = {u: set(links) for u, links in pages.items() if u.startswith("http") and links}
+    group = {u: u for u in sets}
+    for u, v in combinations(sorted(sets), 2):
+        both, either = len(sets[u] & sets[v]), len(sets[u] | sets[v])
+        if both * 100 >= round(share * 100) * either and group[u] != group[v]:
+            low, high = sorted((group[u], group[v]))
+            group = {w: low if g == high else g for w, g in group.items()}
+    sizes = Counter(group.values())
+    want = {u: (g, sizes[g], len(sets[u])) for u, g in group.items() if sizes[g] > 1}
+    found = jobs.link_farms(spark, crawl_of(spark, pages.items()), share)
+    assert rows(found, "group_url", "group_pages", "targets") == want
+
+
 def test_cores(spark, crawl):
     folder, pages = crawl
     near = neighbours(pages)
