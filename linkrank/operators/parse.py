@@ -10,6 +10,8 @@ lookup inside generated code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -78,8 +80,13 @@ def _text(field: str) -> str:
     return f"try_variant_get({field}, '$', 'string')"
 
 
+def _integer(name: str) -> str:
+    kind = f"schema_of_variant(try_variant_get(_v, '$.{name}', 'variant'))"
+    return f"IF({kind} = 'BIGINT', try_variant_get(_v, '$.{name}', 'bigint'), NULL)"
+
+
 def classify_records(records: DataFrame, json_col: str = "json",
-                     anchors: bool = False) -> DataFrame:
+                     anchors: bool = False, integers: Sequence[str] = ()) -> DataFrame:
     """Label every record keep, drop or error and project its fields.
 
     Adds ``outcome``, ``disposition`` (trimmed, upper-cased), ``content_type``
@@ -88,7 +95,9 @@ def classify_records(records: DataFrame, json_col: str = "json",
     the document has no links field). Error rows carry nulls. All input
     columns are kept, so callers can prune what they do not need. With
     ``anchors`` a column of that name holds the (href, text) of every link of
-    a kept record; a text that is not a string, number or boolean is null.
+    a kept record; a text that is not a string, number or boolean is null. Each
+    name in ``integers`` adds that field of the document as a column, null unless
+    it is a 64-bit integer without fraction or exponent.
     """
     last_key_wins(records.sparkSession)
     parsed = records.withColumn("_w", _wrapped(_numbers_as_text(F.col(json_col)))).withColumns({
@@ -102,6 +111,7 @@ def classify_records(records: DataFrame, json_col: str = "json",
         "_cobj": _variant(
             "try_variant_get(_v, '$.content', "
             "'struct<type:variant,links:variant>')"),
+        **{name: _variant(_integer(name)) for name in integers},
     }).drop("_v")
 
     checks = fields.withColumns({

@@ -1,4 +1,4 @@
-"""Jobs on the links of a crawl: anchor texts, changes, hosts and regions."""
+"""Jobs on the links of a crawl: anchor texts, changes, broken links, hosts and regions."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from linkrank.functions.text import http_page, java_trim, url_host
 from linkrank.operators import rank as R
 from linkrank.operators.graph import ranked, ranked_edges
 from linkrank.operators.order import sorted_checkpoint
-from linkrank.operators.parse import classify_records, only_kept
+from linkrank.operators.parse import ERROR, KEEP, classify_records, clean_links, only_kept
 from linkrank.operators.regions import regions
 from linkrank.plans.crawl import ingest, snapshot_name
 from linkrank.session import fresh_dir, write_once
@@ -71,6 +71,35 @@ def page_link_changes(spark: SparkSession, folder: str) -> DataFrame:
             .filter("sides = 1").drop("sides"))
 
 
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of ranked pages to URLs whose latest fetch failed.
+
+    Returns (src, dst, links, attempt_time, http_result): how often the link occurs, when
+    its target was last fetched and the smallest result code of the failed fetches at that
+    time. A success at the same time mends the target. Records are parsed once.
+    """
+    records = classify_records(read_table(spark, folder, "crawl_records"),
+                               integers=["attempt_time", "http_result"])
+    fetches = write_once(records.select(
+        "url", "outcome", "disposition", "attempt_time", "http_result",
+        clean_links(F.col("hrefs")).alias("links")), fresh_dir(spark, "broken-links"), "fetches")
+
+    failed, succeeded = (F.coalesce(F.col("disposition") == how, F.lit(False))
+                         for how in ("FAILURE", "SUCCESS"))
+    at_once = (fetches.where((F.col("outcome") != ERROR) & F.col("attempt_time").isNotNull())
+               .groupBy(F.col("url").alias("dst"), "attempt_time")
+               .agg((F.bool_or(failed) & ~F.bool_or(succeeded)).alias("broken"),
+                    F.min(F.when(failed, F.col("http_result"))).alias("http_result")))
+    broken = at_once.groupBy("dst").agg(F.max_by(
+        F.struct("attempt_time", "http_result", "broken"), "attempt_time").alias("last")) \
+        .where("last.broken")
+    links = (fetches.where((F.col("outcome") == KEEP) & http_page(F.col("url")))
+             .select(F.col("url").alias("src"), F.explode("links").alias("dst"))
+             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links")))
+    return links.join(broken, "dst").select(
+        "src", "dst", "links", "last.attempt_time", "last.http_result")
+
+
 def rank_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Rank hosts by the links between their ranked pages.
 

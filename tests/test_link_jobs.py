@@ -178,3 +178,60 @@ def test_only_the_chosen_shards_are_opened(spark, scratch):
     for segment, count in [(5, 5), (8, 1), (8, None)]:
         with pytest.raises(FileNotFoundError):
             read_crawl_metadata(spark, scratch, segment, count)
+
+
+def whole(doc, name):
+    """An integer field of a document, None for anything else."""
+    value = doc.get(name)
+    if isinstance(value, brute_force._Num) and value.lstrip("-").isdigit() \
+            and -2 ** 63 <= int(value) < 2 ** 63:
+        return int(value)
+    return None
+
+
+def broken_of(records):
+    fetches, links = defaultdict(list), Counter()
+    for url, text in records:
+        outcome, found = brute_force.classify(text)
+        if outcome == "error":
+            continue
+        doc = brute_force.load(text)
+        if whole(doc, "attempt_time") is not None:
+            how = brute_force._trim(brute_force._scalar_text(doc.get("disposition")) or "").upper()
+            fetches[url].append((whole(doc, "attempt_time"), how, whole(doc, "http_result")))
+        if outcome == "keep" and url.startswith("http"):
+            links.update((url, t) for t in map(brute_force._trim, found) if t)
+    want = {}
+    for (src, dst), n in links.items():
+        last = max((time for time, *_ in fetches[dst]), default=None)
+        ends = [(how, code) for time, how, code in fetches[dst] if time == last]
+        if {how for how, _ in ends} & {"FAILURE", "SUCCESS"} == {"FAILURE"}:
+            codes = [code for how, code in ends if how == "FAILURE" and code is not None]
+            want[src, dst] = (n, last, min(codes, default=None))
+    return want
+
+
+def made_up_fetches():
+    """Made-up fetches of pages that link to one another, with odd times and results."""
+    times = ["1", "2", "2", "3", "3.0", "4e0", '"9"', "null", "99999999999999999999", "-5"]
+    pick = random.Random(4)
+    names = [f"http://p{n}" for n in range(60)] + ["ftp://p"]
+    for _ in range(400):
+        links = json.dumps([{"href": f" {u}"} for u in pick.choices(names, k=4)])
+        yield pick.choice(names), (
+            f'{{"attempt_time": {pick.choice(times)}, "http_result": {pick.choice(["404", "500", "4.5", "[]"])}, '
+            f'"disposition": "{pick.choice(["SUCCESS", " failure", "FAILURE", "moved"])}", '
+            f'"content": {{"type": "html-doc", "links": {links}}}}}')
+
+
+@pytest.mark.parametrize("made_up", [True, False])
+def test_broken_links(spark, data_dir, made_up):
+    folder = f"{data_dir}/odd"
+    if made_up:
+        folder = fresh_dir(spark, "test-fetches")
+        spark.createDataFrame([(*r, 1, 0) for r in made_up_fetches()], SCHEMA) \
+            .write.parquet(f"{folder}/crawl_records.parquet")
+    records = spark.read.parquet(f"{folder}/crawl_records.parquet").select("url", "json").collect()
+    found = {(r["src"], r["dst"]): tuple(r)[2:] for r in link_jobs.broken_links(spark, folder).collect()}
+    assert found == broken_of(map(tuple, records))
+    assert found or not made_up
