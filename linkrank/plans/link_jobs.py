@@ -11,7 +11,8 @@ from pyspark.sql.window import Window
 from linkrank import INITIAL_RANK, ITERATIONS
 from linkrank.functions.text import http_page, java_trim, url_host
 from linkrank.operators import rank as R
-from linkrank.operators.graph import ranked, ranked_edges
+from linkrank.operators.communities import communities
+from linkrank.operators.graph import LinkGraph, ranked, ranked_edges
 from linkrank.operators.order import sorted_checkpoint
 from linkrank.operators.parse import ERROR, KEEP, classify_records, clean_links, only_kept
 from linkrank.operators.regions import regions
@@ -100,6 +101,13 @@ def broken_links(spark: SparkSession, folder: str) -> DataFrame:
         "src", "dst", "links", "last.attempt_time", "last.http_result")
 
 
+def _host_links(graph: LinkGraph) -> DataFrame:
+    """Links of ranked pages summed per pair of hosts: (src, dst, n)."""
+    return ranked(graph.counts, "src").select(
+        url_host(F.col("src")).alias("src"), url_host(F.col("dst")).alias("dst"), "n") \
+        .filter("src <> '' AND dst <> ''").groupBy("src", "dst").agg(F.sum("n").alias("n"))
+
+
 def rank_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Rank hosts by the links between their ranked pages.
 
@@ -114,10 +122,7 @@ def rank_hosts(spark: SparkSession, folder: str) -> DataFrame:
         .filter("url <> ''").groupBy("url")
         .agg(F.count(F.lit(1)).alias("pages"), F.sum("n_links").alias("divisor")),
         run, "hosts")
-    links = ranked(graph.counts, "src").select(
-        url_host(F.col("src")).alias("src"), url_host(F.col("dst")).alias("dst"), "n") \
-        .filter("src <> '' AND dst <> ''").groupBy("src", "dst").agg(F.sum("n").alias("n"))
-    edges = write_once(R.weighted_edges(links, hosts, hosts), run, "edges")
+    edges = write_once(R.weighted_edges(_host_links(graph), hosts, hosts), run, "edges")
     ranks = R.iterate(hosts.select("url", F.lit(INITIAL_RANK).alias("rank")), edges, hosts,
                       ITERATIONS, lambda k, df: write_once(df, run, snapshot_name(k)))
     write_ranking(sorted_checkpoint(ranks, ["rank", "url"]), f"{run}/ranking")
@@ -125,6 +130,28 @@ def rank_hosts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("url").alias("host"), "rank", "pages", F.col("divisor").alias("links"))
 
 
+def host_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts of ranked pages in communities that link among themselves: (host, community, hosts).
+
+    Links between two hosts count in either direction, links within a host do not. See
+    :mod:`linkrank.operators.communities`.
+    """
+    run, steps = fresh_dir(spark, "communities"), count()
+    graph = ingest(read_table(spark, folder, "crawl_records"), run).graph
+
+    def store(df: DataFrame) -> DataFrame:
+        return write_once(df, run, f"step{next(steps):05d}")
+
+    hosts = store(ranked(graph.pages).select(url_host(F.col("url")).alias("url"))
+                  .filter("url <> ''").distinct())
+    links = _host_links(graph).filter("src <> dst") \
+        .join(hosts.toDF("src"), "src", "left_semi").join(hosts.toDF("dst"), "dst", "left_semi")
+    both = store(links.select("src", "dst", "n").union(links.select("dst", "src", "n"))
+                 .groupBy("src", "dst").agg(F.sum("n").alias("n")))
+    return communities(hosts, both, store).select(
+        F.col("url").alias("host"), "community", F.col("size").alias("hosts"))
+
+
 def link_graph_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The crawl's mutually linked core and how every other page relates to it.
 
