@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute_force
-from linkrank.plans import link_jobs
+from linkrank.plans import link_jobs, structure_jobs
 from test_link_jobs import crawl_of
 
 
@@ -101,3 +101,13 @@ def test_communities_of_hosts(spark, data_dir, source):
             seen |= more
             edge += more
         assert len(seen) == found[start][1]
+
+
+@pytest.mark.parametrize("pages", [[], [("http://a/", []), ("ftp://b/", ["http://a/"])]])
+def test_crawls_without_links(spark, pages):
+    folder = crawl_of(spark, pages or [("ftp://b/", [])])
+    ranked = [u for u, _ in pages if u.startswith("http")]
+    assert [tuple(r) for r in link_jobs.host_communities(spark, folder).collect()] == [("a", "a", 1) for _ in ranked]
+    assert [tuple(r) for r in structure_jobs.page_closeness(spark, folder).collect()] == [(u, 0, 0) for u in ranked]
+    assert structure_jobs.link_farms(spark, folder).isEmpty()
+    assert link_jobs.broken_links(spark, folder).isEmpty()
