@@ -188,3 +188,16 @@ def test_ranks_around_pages(spark, crawl, chosen):
         want |= {(s, u): rank for u, rank in ranks.items()}
     found = jobs.rank_around_pages(spark, folder, start if chosen else None).collect()
     assert {(r["start_url"], r["url"]): r["rank"] for r in found} == pytest.approx(want, rel=1e-9)
+
+
+@pytest.mark.parametrize("job, operator", [("page_clustering", "clustering")])
+def test_steps_move_numbers_in_place_of_urls(spark, monkeypatch, job, operator):
+    inner, seen = getattr(jobs.structure, operator), []
+
+    def watched(*args):
+        seen.extend(kind for frame in args[:2] for name, kind in frame.dtypes if name != "name")
+        return inner(*args)
+
+    monkeypatch.setattr(jobs.structure, operator, watched)
+    assert not getattr(jobs, job)(spark, crawl_of(spark, hub_graph().items())).isEmpty()
+    assert set(seen) == {"bigint"}
