@@ -6,6 +6,9 @@ at least one has. The result is exact, and no two pages are compared without nee
 * Pages with equal targets become one *set* before anything is compared.
 * Alike sets share one of their rarest targets: of ``n`` targets, one of the first
   ``n - share * n + 1``. Only sets that meet at such a target are compared.
+* At the first target where two alike sets meet, enough targets have to follow in both.
+  Also, few bits differ between the bit maps of their targets. Other pairs are dropped
+  where they meet, before any row is sent for them.
 * The pages of a farm all meet at the same targets. So a few sets are compared with the
   others first, and those found alike form a group. Later rounds take ever more sets, the
   last one all, but compare only sets of different groups.
@@ -25,14 +28,21 @@ FIRST_TAKEN, GROWTH = 4, 8
 
 
 def page_sets(links: DataFrame) -> DataFrame:
-    """(url, targets, a, b) of every page: pages agree on all but the url if their targets do."""
-    return links.groupBy("url").agg(
+    """(url, targets, a, b, low, high) of every page: pages agree on all but the url if their targets do.
+
+    ``low`` and ``high`` are a map of 128 bits, in which every target turns one bit over.
+    """
+    digest = F.xxhash64(F.lit("b"), "target")
+    bit = F.expr("shiftleft(1L, CAST(digest & 63 AS INT))")
+    return links.withColumn("digest", digest).groupBy("url").agg(
         F.count(F.lit(1)).alias("targets"), F.bit_xor(F.xxhash64("target")).alias("a"),
-        F.bit_xor(F.xxhash64(F.lit("b"), "target")).alias("b"))
+        F.bit_xor("digest").alias("b"),
+        F.bit_xor(F.when(F.expr("digest & 64 = 0"), bit).otherwise(0)).alias("low"),
+        F.bit_xor(F.when(F.expr("digest & 64 = 0"), 0).otherwise(bit)).alias("high"))
 
 
 def meeting_places(sets: DataFrame, share: Fraction) -> DataFrame:
-    """(target, url, targets, pick) for those targets at which sets have to be compared.
+    """(target, url, targets, place, low, high, pick) for those targets at which sets have to be compared.
 
     ``pick`` is a fixed number from 0 to 1 that decides in which round a set is taken.
     """
@@ -41,7 +51,7 @@ def meeting_places(sets: DataFrame, share: Fraction) -> DataFrame:
     needed = F.expr(f"({share.numerator} * targets + {share.denominator - 1}) div {share.denominator}")
     return (sets.join(owners, "target").withColumn("place", F.row_number().over(rare_first))
             .where((F.col("place") <= F.col("targets") - needed + 1) & (F.col("owners") > 1))
-            .select("target", "url", "targets",
+            .select("target", "url", "targets", "place", "low", "high",
                     (F.xxhash64("url").bitwiseAND(2 ** 32 - 1) / 2 ** 32).alias("pick")))
 
 
@@ -52,15 +62,21 @@ def pairs_to_compare(met: DataFrame, taken, share: Fraction) -> DataFrame:
     """
     largest = (met.groupBy("target", "group").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("target").agg(F.max_by("group", F.struct("n", "group")).alias("largest")))
+    columns = "url", "targets", "group", "place", "low", "high"
     one = met.where(taken).join(largest, "target").where("group <> largest").select(
-        "target", *(F.col(name).alias(f"{name}1") for name in ("url", "targets", "group")))
-    other = met.select(
-        "target", *(F.col(name).alias(f"{name}2") for name in ("url", "targets", "group")))
+        "target", *(F.col(name).alias(f"{name}1") for name in columns))
+    other = met.select("target", *(F.col(name).alias(f"{name}2") for name in columns))
     smaller, larger = F.least("targets1", "targets2"), F.greatest("targets1", "targets2")
+    # Alike sets have at least this many targets in common, times ``parts``.
+    total, parts = F.col("targets1") + F.col("targets2"), share.numerator + share.denominator
+    needed = total * share.numerator
+    ahead = F.expr("1 + least(targets1 - place1, targets2 - place2)")
+    differ = F.expr("bit_count(low1 ^ low2) + bit_count(high1 ^ high2)")
     return (one.join(other, "target")
             .where((F.col("group1") != F.col("group2"))
-                   & (smaller * share.denominator >= larger * share.numerator))
-            .drop("target").distinct())
+                   & (smaller * share.denominator >= larger * share.numerator)
+                   & (ahead * parts >= needed) & ((total - differ) * parts >= 2 * needed))
+            .select("url1", "targets1", "group1", "url2", "targets2", "group2").distinct())
 
 
 def alike(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
@@ -76,16 +92,16 @@ def alike(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
 def farms(links: DataFrame, share: float, store: Store) -> DataFrame:
     """(url, group_url, group_pages, targets) for the pages of every group of two or more.
 
-    ``links`` holds distinct (url, target) pairs. A group is joined by chains of alike pages
-    and named by its smallest url.
+    ``links`` holds distinct (url, target) pairs, texts or numbers. A group is joined by chains
+    of alike pages and named by its smallest url.
     """
     part = Fraction(str(share))
     if not 0 < part <= 1:
         raise ValueError("share must be above 0 and at most 1")
     pages = store(page_sets(links))
-    content = ["targets", "a", "b"]
+    content = ["targets", "a", "b", "low", "high"]
     classes = store(pages.groupBy(content).agg(F.min("url").alias("first")))
-    sets = store(links.join(classes.select(F.col("first").alias("url"), "targets"), "url"))
+    sets = store(links.join(classes.select(F.col("first").alias("url"), "targets", "low", "high"), "url"))
     places = store(meeting_places(sets, part))
     busiest = places.groupBy("target").count().agg(F.max("count")).first()[0] or 0
     groups = store(classes.select(F.col("first").alias("url"), F.col("first").alias("group")))

@@ -2,11 +2,14 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force
+from linkrank.operators import farms
 from linkrank.plans import structure_jobs as jobs
 from test_link_jobs import crawl_of
 
@@ -190,6 +193,17 @@ def test_ranks_around_pages(spark, crawl, chosen):
     assert {(r["start_url"], r["url"]): r["rank"] for r in found} == pytest.approx(want, rel=1e-9)
 
 
+def test_sets_that_share_little_are_dropped_where_they_meet(spark):
+    """Made-up pages: any two of 0 to 20 share one rare target and no other, 30 and 31 all but one."""
+    owned = [(u, 100 * a + b) for a, b in combinations(range(21), 2) for u in (a, b)]
+    owned += [(u, 9000 + t) for u in (30, 31) for t in range(19)] + [(30, 9100), (31, 9101)]
+    links, share = spark.createDataFrame(owned, "url LONG, target LONG"), Fraction("0.8")
+    sets = links.join(farms.page_sets(links).drop("a", "b"), "url")
+    met = farms.meeting_places(sets, share).withColumn("group", F.col("url"))
+    pairs = farms.pairs_to_compare(met, F.lit(True), share).select("url1", "url2").collect()
+    assert {frozenset(pair) for pair in pairs} == {frozenset((30, 31))}
+
+
 @pytest.mark.parametrize("job, operator", [("page_clustering", "clustering")])
 def test_steps_move_numbers_in_place_of_urls(spark, monkeypatch, job, operator):
     inner, seen = getattr(jobs.structure, operator), []
