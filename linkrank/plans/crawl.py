@@ -6,12 +6,14 @@ A job works inside one run folder on shared storage::
     <run>/graph     link part of the rank state (written once, at ingest)
     <run>/errors    how many records could not be read
     <run>/iter00    rank part of snapshot 0: every page with rank 1.0
-    <run>/edges     ranked edges with share weights (the loop invariant)
+    <run>/pages     ranked pages, numbered in the order of their urls
+    <run>/start     the same with their first ranks, dealt to buckets by number
+    <run>/edges     links between ranked pages by number (the loop invariant)
     <run>/iter01 .. rank part of the snapshot after each iteration
     <ranking>       'rank TAB url' lines, lowest rank first
 
-Edges are dealt to buckets by source and ranks by url, as many of each. So a step
-joins them where they lie, and only the sums per target are shuffled.
+Edges are dealt to buckets by source and ranks by page number, as many of each. So a step
+joins them where they lie, and only the sums per target are shuffled, without urls.
 
 The link part never changes between iterations, so it is written once; a
 snapshot ``k`` is ``iterNN`` joined with ``graph``. Every intermediate is a
@@ -29,12 +31,12 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import DAMPING, INITIAL_RANK, ITERATIONS
 from linkrank.operators import rank as R
-from linkrank.operators.graph import COMPAT, STANDARD, LinkGraph, numbered, ranked
+from linkrank.operators.graph import COMPAT, STANDARD, LinkGraph, numbered, numbered_edges, ranked
 from linkrank.operators.order import one_row, positioned
 from linkrank.operators.parse import ERROR, classify_records, kept_captures
 from linkrank.plans.records import DEFAULT_SEGMENT, read_shards
@@ -119,8 +121,12 @@ def ingest(records: DataFrame, run: str, mode: str = STANDARD,
 
 @dataclass
 class Ranked:
-    """Final ranks of a run, with the inputs the loop used."""
+    """Final ranks of a run, with the inputs the loop used.
 
+    All but ``named``, the ranks by url, have page numbers in place of urls.
+    """
+
+    named: DataFrame
     ranks: DataFrame
     targets: DataFrame
     edges: DataFrame
@@ -137,28 +143,36 @@ def rank_graph(graph: LinkGraph, snapshot0: DataFrame, run: str,
     """Iterate over the ranked part of a written graph.
 
     Snapshot ``k`` is written to ``<run>/iterNN``. ``on_step(k, ranks)``,
-    when given, sees every state from 0 on (for per-iteration statistics).
+    when given, sees every state from 0 on (for per-iteration statistics), with
+    page numbers in place of urls.
     """
     keys = graph.keys
-    pages = ranked(graph.pages)
-    sources = pages.select(*keys, "url", F.col("n_links").alias("divisor"))
-    ranks = ranked(snapshot0)
-    targets = ranks.select(*keys, "url")
-    by_source, by_url = buckets(graph, run, "src"), buckets(graph, run, "url")
+    pages = numbered_pages(graph, run)
+    by_source, by_number = buckets(graph, run, "src"), buckets(graph, run, "id")
+    start = write_once(
+        pages.join(snapshot0, [*keys, "url"]).select(*keys, "id", "url", "n_links", "rank")
+        .repartition(by_number.number, *by_number.columns), run, "start", buckets=by_number)
     edges = write_once(
-        R.weighted_edges(graph.counts, sources, targets, keys)
+        numbered_edges(pages, graph.counts, keys)
         .repartition(by_source.number, *by_source.columns), run, "edges", buckets=by_source)
-    if on_step:
-        on_step(0, ranks)
+    states = [start]
+
+    def numbers(state: DataFrame, *columns: str | Column) -> DataFrame:
+        return state.select(*keys, F.col("id").alias("url"), *columns)
 
     def store(k: int, df: DataFrame) -> DataFrame:
-        out = write_once(df, run, snapshot_name(k), buckets=by_url)
+        named = df.withColumnRenamed("url", "id").join(start.select(*keys, "id", "url"), [*keys, "id"])
+        states.append(write_once(named, run, snapshot_name(k), buckets=by_number))
         if on_step:
-            on_step(k, out)
-        return out
+            on_step(k, numbers(states[-1], "rank"))
+        return numbers(states[-1], "rank")
 
-    final = R.iterate(ranks, edges, targets, iterations, store, damping, keys)
-    return Ranked(final, targets, edges, sources, graph)
+    if on_step:
+        on_step(0, numbers(start, "rank"))
+    edges = edges.withColumn("weight", R.share_weight(F.col("n"), F.col("divisor")))
+    ranks = R.iterate(numbers(start, "rank"), edges, numbers(start), iterations, store, damping, keys)
+    return Ranked(states[-1].select(*keys, "url", "rank"), ranks, numbers(start), edges,
+                  numbers(start, F.col("n_links").alias("divisor")), graph)
 
 
 def order_and_write(ranks: DataFrame, ranking_path: str | None,
@@ -211,7 +225,7 @@ def run_ranking(records: DataFrame, run: str, ranking_path: str | None,
     got = ingest(records, run, mode, keys)
     final = rank_graph(got.graph, got.snapshot0, run, iterations, damping,
                        on_step)
-    rows = order_and_write(final.ranks, ranking_path, keys)
+    rows = order_and_write(final.named, ranking_path, keys)
     return Ranking(rows, got.error_records, run, text)
 
 
@@ -257,7 +271,7 @@ def rank_iterations(spark: SparkSession, folder: str,
     run = fresh_dir(spark, "rank-iterations")
     got = ingest(_records(spark, folder), run)
     final = rank_graph(got.graph, got.snapshot0, run, iterations, damping)
-    return final.ranks.select("url", "rank")
+    return final.named.select("url", "rank")
 
 
 def _per_step(spark: SparkSession, folder: str, mode: str,
@@ -294,11 +308,11 @@ def rank_mass_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
 
     def stats(k, cur, _prev, inputs: Ranked):
         if "lost" not in holder:
+            kept = inputs.edges.groupBy(F.col("src").alias("url")).agg(F.sum("n").alias("kept"))
             holder["lost"] = write_once(
-                inputs.graph.counts
-                .join(inputs.targets.select(F.col("url").alias("dst")),
-                      "dst", "left_anti")
-                .groupBy("src").agg(F.sum("n").alias("n")),
+                inputs.sources.join(kept, "url", "left").select(
+                    F.col("url").alias("src"),
+                    (F.col("divisor") - F.coalesce("kept", F.lit(0))).alias("n")).filter("n > 0"),
                 fresh_dir(spark, "lost-links"), "lost")
         terms = R.mass_terms(cur, inputs.sources, holder["lost"])
         return terms.select(F.lit(k).alias("iteration"), "*")
@@ -350,7 +364,7 @@ def rank_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
         graph = LinkGraph(write_once(LinkGraph.aggregate(kept, mode),
                                      f"{run}/{mode}", "graph"), mode)
         start = write_snapshot0(graph, f"{run}/{mode}")
-        ranks[mode] = rank_graph(graph, start, f"{run}/{mode}").ranks
+        ranks[mode] = rank_graph(graph, start, f"{run}/{mode}").named
     both = ranks[STANDARD].select("url", F.col("rank").alias("rank_standard")) \
         .join(ranks[COMPAT].select("url", F.col("rank").alias("rank_compat")),
               "url", "full")

@@ -107,7 +107,7 @@ class Buckets:
         """Write ``df`` in these buckets as Parquet files under a new ``path``."""
         table = f"linkrank_{uuid.uuid4().hex}"
         df.write.mode("errorifexists").bucketBy(self.number, *self.columns) \
-            .option("path", path).saveAsTable(table)
+            .option("compression", "zstd").option("path", path).saveAsTable(table)
         df.sparkSession.sql(f"DROP TABLE {table}")
 
 
@@ -125,7 +125,7 @@ def write_once(df: DataFrame, base: str, name: str,
     if target is not None and buckets:
         buckets.write(df, target)
     elif target is not None:
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)

@@ -186,3 +186,14 @@ def test_top_linked_pages_matches_brute_force_on_odd_table(spark, data_dir):
     got = [tuple(r) for r in
            top_linked_pages(spark, f"{data_dir}/odd", k).collect()]
     assert got == want
+
+
+def test_ranking_steps_work_on_page_numbers_in_the_order_of_urls(spark, data_dir):
+    run = fresh_dir(spark, "test-numbers")
+    got = crawl.ingest(_odd(spark, data_dir), run)
+    ranked = crawl.rank_graph(got.graph, got.snapshot0, run, 1)
+    kinds = dict(ranked.edges.dtypes)
+    assert kinds["src"] == kinds["dst"] == dict(ranked.ranks.dtypes)["url"] == "bigint"
+    pages = crawl.numbered_pages(got.graph, run).collect()
+    urls = [page["url"].encode() for page in sorted(pages, key=lambda page: page["id"])]
+    assert urls == sorted(urls) and len({page["id"] for page in pages}) == len(urls)
