@@ -38,7 +38,7 @@ from linkrank import DAMPING, INITIAL_RANK, ITERATIONS
 from linkrank.operators import rank as R
 from linkrank.operators.graph import COMPAT, STANDARD, LinkGraph, numbered, numbered_edges, ranked
 from linkrank.operators.order import one_row, positioned
-from linkrank.operators.parse import ERROR, classify_records, kept_captures
+from linkrank.operators.parse import ERROR, classify_records, clean_links, kept_captures
 from linkrank.plans.records import DEFAULT_SEGMENT, read_shards
 from linkrank.session import Buckets, completed, fresh_dir, path_exists, same_settings, \
     unfinished, write_once
@@ -358,7 +358,8 @@ def rank_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = fresh_dir(spark, "rank-compare")
     kept = write_once(kept_captures(_records(spark, folder), keep_hrefs=True)
-                      .select("url", "hrefs", "links"), run, "kept")
+                      .select("url", "hrefs"), run, "kept") \
+        .withColumn("links", clean_links(F.col("hrefs")))
     ranks = {}
     for mode in (STANDARD, COMPAT):
         graph = LinkGraph(write_once(LinkGraph.aggregate(kept, mode),
