@@ -12,11 +12,11 @@ from linkrank import INITIAL_RANK, ITERATIONS
 from linkrank.functions.text import http_page, java_trim, url_host
 from linkrank.operators import rank as R
 from linkrank.operators.communities import communities
-from linkrank.operators.graph import LinkGraph, ranked, ranked_edges
+from linkrank.operators.graph import LinkGraph, named, numbered_edges, ranked
 from linkrank.operators.order import sorted_checkpoint
 from linkrank.operators.parse import ERROR, KEEP, classify_records, clean_links, only_kept
 from linkrank.operators.regions import regions
-from linkrank.plans.crawl import ingest, snapshot_name
+from linkrank.plans.crawl import ingest, numbered_pages, snapshot_name
 from linkrank.session import fresh_dir, write_once
 from linkrank.sources.state import write_ranking
 from linkrank.sources.tables import read_table
@@ -160,9 +160,11 @@ def link_graph_regions(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = fresh_dir(spark, "regions")
     graph = ingest(read_table(spark, folder, "crawl_records"), run).graph
-    links = write_once(ranked_edges(graph.pages, graph.counts)
-                       .filter("target_ranked AND src <> dst").select("src", "dst"),
+    pages = numbered_pages(graph, run)
+    links = write_once(numbered_edges(pages, graph.counts).filter("src <> dst").select("src", "dst"),
                        run, "links")
     steps = count()
-    return regions(ranked(graph.pages), links,
-                   lambda df: write_once(df, run, f"step{next(steps):05d}"))
+    # Numbers rise with the urls, so the smallest number names the same page.
+    found = regions(pages.select(F.col("id").alias("url")), links,
+                    lambda df: write_once(df, run, f"step{next(steps):05d}"))
+    return named(found, pages, "url", "group_url")
