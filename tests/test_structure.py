@@ -215,3 +215,29 @@ def test_steps_move_numbers_in_place_of_urls(spark, monkeypatch, job, operator):
     monkeypatch.setattr(jobs.structure, operator, watched)
     assert not getattr(jobs, job)(spark, crawl_of(spark, hub_graph().items())).isEmpty()
     assert set(seen) == {"bigint"}
+
+
+@pytest.fixture
+def ring(spark):
+    """Made-up neighbours: 150 pages in a dense ring, and a tail of 12 that falls page by page."""
+    ends = {(a, (a + b) % 150) for a in range(150) for b in (1, 2, 3)} | {(n, n + 1) for n in range(149, 161)}
+    pairs = spark.createDataFrame(sorted(ends | {(b, a) for a, b in ends}), "url LONG, other LONG")
+    return spark.range(162).select(F.col("id").alias("url"), F.col("id").cast("string").alias("name")), pairs
+
+
+def test_links_stay_in_place_while_cores_are_sought(spark, ring):
+    pages, pairs = ring
+    plans, limit = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def store(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.localCheckpoint()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = jobs.structure.cores(jobs.structure.neighbour_counts(pages, pairs), pairs, store)
+        cores = {r["url"]: r["core"] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert cores == {n: 6 if n < 150 else 1 for n in range(162)}
+    assert len(plans) > 2 and not any("hashpartitioning(other" in plan for plan in plans)
