@@ -241,3 +241,11 @@ def test_links_stay_in_place_while_cores_are_sought(spark, ring):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert cores == {n: 6 if n < 150 else 1 for n in range(162)}
     assert len(plans) > 2 and not any("hashpartitioning(other" in plan for plan in plans)
+
+
+def test_ranks_for_many_start_pages_share_rows(spark, ring):
+    pages, pairs = ring
+    edges = pairs.selectExpr("url AS src", "other AS dst", "0.1D AS weight")
+    ranks = jobs.structure.ranks_around(range(20), edges, 2, 0.85, lambda df: df.localCheckpoint())
+    assert ranks.count() == ranks.select("url").distinct().count()
+    assert jobs.structure.ranks_by_start(ranks).groupBy("start").count().count() == 20
