@@ -29,7 +29,7 @@ COUNT_SCHEMA = ("segment_id BIGINT, shard INT, records BIGINT, kept BIGINT, "
 
 
 def stream_rank_state(spark: SparkSession, landing: str, work: str,
-                      files_per_batch: int = 1) -> GraphStateTable:
+                      files_per_batch: int | None = None) -> GraphStateTable:
     """Ingest every shard file that has arrived under ``landing``.
 
     Returns the state table; its :meth:`~GraphStateTable.rank_state` is the
@@ -43,7 +43,7 @@ def stream_rank_state(spark: SparkSession, landing: str, work: str,
 
 
 def stream_shard_outcomes(spark: SparkSession, landing: str, work: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Per (segment_id, shard): records, kept, dropped and errors so far."""
     outcome_counts_stream(shard_stream(spark, landing, files_per_batch),
                           f"{work}/counts", f"{work}/checkpoint")
@@ -51,7 +51,7 @@ def stream_shard_outcomes(spark: SparkSession, landing: str, work: str,
 
 
 def stream_errors(spark: SparkSession, landing: str, work: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """One row: records that failed to parse so far."""
     error_count_stream(shard_stream(spark, landing, files_per_batch),
                        f"{work}/counts", f"{work}/checkpoint")

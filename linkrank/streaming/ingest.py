@@ -1,8 +1,8 @@
 """Incremental ingest of crawl shard files with Structured Streaming.
 
 Shard files land in a folder (``segment_id=.../shard=...`` sub-folders, one
-or more Parquet files each) and are read as a file stream, a bounded number
-of files per micro-batch. Progress lives in the stream's checkpoint folder,
+or more Parquet files each) and are read as a file stream, a bounded size or
+number of files per micro-batch. Progress lives in the stream's checkpoint folder,
 so a restarted query resumes after the last committed batch; every sink
 below is idempotent per batch id, so a batch replayed after a stop neither
 repeats nor loses rows.
@@ -33,15 +33,23 @@ from linkrank.streaming.table import GraphStateTable
 RECORD_SCHEMA = "url STRING, json STRING, segment_id BIGINT, shard INT"
 SHARD_KEYS = ["segment_id", "shard"]
 
+#: Size of the files that one micro-batch takes, unless their number is given.
+BATCH_BYTES = 512 * 2 ** 20
+
 
 def shard_stream(spark: SparkSession, landing: str,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Crawl records of the shard files arriving under ``landing``."""
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Crawl records of the shard files arriving under ``landing``.
+
+    Every micro-batch has fixed costs. So by default it takes as many files as have
+    arrived, up to ``BATCH_BYTES``, and a backlog of small files needs few batches.
+    """
+    stream = spark.readStream.schema(RECORD_SCHEMA)
+    if files_per_batch is None:
+        return stream.option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing)
     if files_per_batch < 1:
         raise ValueError("files_per_batch must be at least 1")
-    return (spark.readStream.schema(RECORD_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+    return stream.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
 def _run(writer, spark: SparkSession, checkpoint: str,

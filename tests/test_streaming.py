@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.graph import LinkGraph, adjacency
 from linkrank.plans.streams import merge_shards, stream_errors, \
     stream_rank_state, stream_shard_outcomes
-from linkrank.session import fresh_dir
+from linkrank.session import finished_folders, fresh_dir
 from linkrank.streaming.table import GraphStateTable
 
 SCHEMA = "url STRING, json STRING, segment_id BIGINT, shard INT"
@@ -80,6 +80,13 @@ def test_stream_counts_equal_batch_counts(spark, records):
     assert errors.collect()[0]["error_records"] == 6
 
 
+def test_a_backlog_of_small_files_is_one_batch(spark, records):
+    landing, work = fresh_dir(spark, "test-landing"), fresh_dir(spark, "test-backlog")
+    land(spark, records, landing)
+    assert stream_shard_outcomes(spark, landing, work).count() == 6
+    assert len(finished_folders(spark, f"{work}/counts", "batch-")) == 1
+
+
 def test_replays_repeated_merges_and_compaction_change_nothing(spark, records):
     table = GraphStateTable(spark, fresh_dir(spark, "test-table") + "/state", compact_after=2)
     old, new = records.filter("shard < 1"), records.filter("shard = 1")
