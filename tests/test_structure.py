@@ -243,6 +243,19 @@ def test_links_stay_in_place_while_cores_are_sought(spark, ring):
     assert len(plans) > 2 and not any("hashpartitioning(other" in plan for plan in plans)
 
 
+def test_only_changed_sketches_are_passed_on(ring):
+    pages, pairs = ring
+    senders = []
+
+    def store(df):
+        state = df.localCheckpoint()
+        senders.append(state.where("sends").count())
+        return state
+
+    jobs.structure.closeness(pages, pairs.where("url < other OR url < 150 AND other < 150").toDF("src", "dst"), 3, 11, store)
+    assert senders[0] == 162 and senders[-2] < 20
+
+
 def test_ranks_for_many_start_pages_share_rows(spark, ring):
     pages, pairs = ring
     edges = pairs.selectExpr("url AS src", "other AS dst", "0.1D AS weight")
