@@ -14,10 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank import DAMPING, ITERATIONS
+from linkrank import DAMPING, INITIAL_RANK, ITERATIONS
 from linkrank.operators import rank as R
-from linkrank.operators.graph import STANDARD, LinkGraph, ranked
-from linkrank.plans.crawl import buckets, ingest, run_ranking, snapshot_name, write_snapshot0
+from linkrank.operators.graph import STANDARD, LinkGraph, numbered_edges, ranked
+from linkrank.plans.crawl import buckets, ingest, numbered_pages, run_ranking, snapshot_name, \
+    write_snapshot0
 from linkrank.session import completed, fresh_dir, same_settings, write_once
 from linkrank.sources.tables import read_table
 
@@ -44,20 +45,19 @@ def merged_graph(saved: DataFrame, new: DataFrame, run: str) -> LinkGraph:
         run, "graph", buckets=by_source))
 
 
-def affected_pages(graph: LinkGraph, new_pages: DataFrame, changed: DataFrame, run: str,
+def affected_pages(edges: DataFrame, new_pages: DataFrame, changed: DataFrame, run: str,
                    steps: int) -> DataFrame:
     """(url, step) of every page whose rank can change, and the first step at which it can.
 
+    ``edges`` are (src, dst) between ranked pages, best dealt to buckets by ``src``.
     ``new_pages`` are there from step 0; ``changed`` pages send other shares than before.
     """
-    pages = ranked(graph.pages).select("url")
     reached = [write_once(new_pages.select("url", F.lit(0).alias("step")), run, "affected00")]
     senders = changed.select("url").union(new_pages.select("url")).distinct()
     for k in range(1, steps + 1):
         known = reduce(DataFrame.union, reached).select("url")
-        found = (graph.counts.join(senders.withColumnRenamed("url", "src"), "src", "left_semi")
-                 .select(F.col("dst").alias("url")).distinct()
-                 .join(pages, "url", "left_semi").join(known, "url", "left_anti"))
+        found = (edges.join(senders.withColumnRenamed("url", "src"), "src", "left_semi")
+                 .select(F.col("dst").alias("url")).distinct().join(known, "url", "left_anti"))
         reached.append(write_once(found.select("url", F.lit(k).alias("step")), run,
                                   f"affected{k:02d}"))
         senders = reached[-1].select("url")
@@ -79,22 +79,32 @@ def update_run(new_records: DataFrame, saved: str, run: str, iterations: int = I
     write_once(_saved(spark, saved, "errors", "error_records BIGINT").select(
         (F.col("error_records") + new.error_records).alias("error_records")), run, "errors")
     graph = merged_graph(_saved(spark, saved, "graph", _GRAPH), new.graph.table, run)
-    ranks = ranked(write_snapshot0(graph, run))
-
+    named = ranked(write_snapshot0(graph, run))
+
+    # From here on pages go by number, so that no step moves the urls of link targets.
+    pages = numbered_pages(graph, run)
+    by_source, by_number = buckets(graph, run, "src"), buckets(graph, run, "id")
+    number = F.col("id").alias("url")
+    edges = write_once(numbered_edges(pages, graph.counts).repartition(by_source.number, "src"),
+                       run, "edges", buckets=by_source)
     before = ranked(_saved(spark, saved, snapshot_name(0), _RANKS))
-    affected = affected_pages(graph, ranks.join(before, "url", "left_anti"),
-                              ranked(new.graph.pages).filter("n_links > 0"), run, iterations)
-    by_source, by_url = buckets(graph, run, "src"), buckets(graph, run, "url")
-    sources = ranked(graph.pages).select("url", F.col("n_links").alias("divisor"))
-    shares = write_once(R.weighted_edges(graph.counts, sources, affected.select("url"))
-                        .repartition(by_source.number, "src"), run, "shares", buckets=by_source)
+    affected = affected_pages(
+        edges, pages.join(before, "url", "left_anti").select(number),
+        pages.join(new.graph.pages.filter("n_links > 0"), "url", "left_semi").select(number), run, iterations)
+    shares = write_once(
+        edges.join(affected.select(F.col("url").alias("dst")), "dst", "left_semi")
+        .select("src", "dst", R.share_weight(F.col("n"), F.col("divisor")).alias("weight"))
+        .repartition(by_source.number, "src"), run, "shares", buckets=by_source)
+    ranks, names = pages.select(number, F.lit(INITIAL_RANK).alias("rank")), pages.select("id", "url")
     for k in range(1, iterations + 1):
         moving = affected.filter(F.col("step") <= k).select("url")
         before = _saved(spark, saved, snapshot_name(k), _RANKS)
-        ranks = write_once(
-            before.join(moving, "url", "left_anti").unionByName(R.step(ranks, shares, moving, damping))
-            .repartition(by_url.number, "url"), run, snapshot_name(k), buckets=by_url)
-    return ranks.join(before.withColumnRenamed("rank", "previous_rank"), "url", "left")
+        kept = ranked(before).join(names, "url").select(number, "rank").join(moving, "url", "left_anti")
+        named = write_once(
+            kept.unionByName(R.step(ranks, shares, moving, damping)).withColumnRenamed("url", "id")
+            .join(names, "id").repartition(by_number.number, "id"), run, snapshot_name(k), buckets=by_number)
+        ranks = named.select(number, "rank")
+    return named.select("url", "rank").join(before.withColumnRenamed("rank", "previous_rank"), "url", "left")
 
 
 def update_ranking(spark: SparkSession, folder: str, first_new: int | None = None) -> DataFrame:

@@ -54,6 +54,8 @@ def test_pages_out_of_reach_keep_their_ranks_and_updates_follow_each_other(spark
     kept = {u for u, (rank, _) in found.items() if rank == 105.0}
     assert kept == {"http://c0", "http://c1", "http://x", "http://y", "http://c7", "http://c8"}
     assert found["http://new"][1] is None
+    # The steps move page numbers, not urls.
+    assert dict(spark.read.parquet(f"{run}/shares").dtypes) == {"src": "bigint", "dst": "bigint", "weight": "double"}
 
     first, second = fresh_dir(spark, "test-first"), fresh_dir(spark, "test-second")
     more, last = [("http://c1", ["http://x"])], [("http://new", ["http://c0"]), ("ftp://z", ["http://x"])]
