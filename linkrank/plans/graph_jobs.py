@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linkrank.functions.text import escape_java, http_page, java_trim
+from linkrank.functions.text import escape_java, http_page, java_trim, needs_escape
 from linkrank.operators.graph import COMPAT, STANDARD, LinkGraph, adjacency, \
     compat_slots, link_targets, out_degrees, ranked, ranked_edges
 from linkrank.operators.order import one_row
@@ -216,10 +216,10 @@ def compat_unmatchable_pages(spark: SparkSession, folder: str) -> DataFrame:
     are matched unescaped.
     """
     got = _ingested(spark, folder, "unmatchable")
-    pages = ranked(got.graph.pages).select(
-        "url", escape_java(F.col("url")).alias("escaped")) \
-        .filter(F.col("escaped") != F.col("url"))
+    # Spark applies a filter on the joined column to both sides. This one is quick, and so
+    # leaves few link targets to count; comparing with the escaped text would escape them all.
+    pages = ranked(got.graph.pages).select("url").filter(needs_escape(F.col("url")))
     inbound = _targets(got).select(F.col("target").alias("url"), "in_links")
     return pages.join(inbound, "url", "left").select(
-        "url", "escaped",
+        "url", escape_java(F.col("url")).alias("escaped"),
         F.coalesce("in_links", F.lit(0)).cast("bigint").alias("in_links"))

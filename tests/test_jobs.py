@@ -64,6 +64,12 @@ def test_link_target_jobs(spark, odd, rows, pages, targets):
         if u.startswith("http") and brute_force.escape(u) != u}
 
 
+def test_link_targets_are_not_escaped_to_find_unmatchable_pages(spark, odd, capsys):
+    graph_jobs.compat_unmatchable_pages(spark, odd).explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter " in line]
+    assert filters and not any("array_join" in line for line in filters)
+
+
 def test_page_jobs(spark, odd, rows, pages):
     kept = captures(rows)
     assert result(graph_jobs.out_degree(spark, odd)) == {
