@@ -21,6 +21,9 @@ CASES = [
     ("no href", OK('[{"text":"x"},{"href":" b\\n"}]'), "keep", ["b"]),
     ("repeat", OK('[{"href":"b"},{"href":"b"}]'), "keep", ["b", "b"]),
     ("numeric href", OK('[{"href":7}]'), "keep", ["7"]),
+    ("number as written", OK('[{"href" : 1.50},{"href":\n2.0}]'), "keep", ["1.50", "2.0"]),
+    ("bracket in text", OK('[{"href":"{b}"},{"href":"[c"}]'), "keep", ["{b}", "[c"]),
+    ("object after text", OK('[{"href":"{b}"},{"href":{"c":1}}]'), "error", None),
     ("blank href", OK('[{"href":"  "},{"href":"a"}]'), "keep", ["a"]),
     ("duplicate key", '{"disposition":"FAILURE","disposition":"SUCCESS",'
      '"content":{"type":"html-doc"}}', "keep", []),
@@ -103,3 +106,8 @@ def test_error_count_is_observed_during_the_scan(spark, records):
     assert seen.get["error_records"] == \
         sum(1 for c in CASES if c[2] == "error")
     assert records.filter(F.col("json") == "").count() == 1
+
+
+def test_links_are_read_without_copying_the_document(records, capsys):
+    classify_records(records).select("outcome").explain()
+    assert "$[0], " not in capsys.readouterr().out
