@@ -98,17 +98,19 @@ def numbered(pages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def numbered_edges(pages: DataFrame, counts: DataFrame,
                    keys: Sequence[str] = ()) -> DataFrame:
-    """Links between :func:`numbered` pages: keys + (src, dst, n, divisor).
+    """Links between ranked, :func:`numbered` pages: keys + (src, dst, n, divisor).
 
     ``src`` and ``dst`` are the numbers of the pages. Jobs that pass over the links
-    many times move 8 bytes for a page instead of its url.
+    many times move 8 bytes for a page instead of its url. Most links lead to no ranked
+    page, so they are dropped before they move, or else where they meet the targets.
     """
     keys = list(keys)
     sources = pages.select(*keys, F.col("url").alias("src"), F.col("id").alias("src_id"),
                            F.col("n_links").alias("divisor"))
     targets = pages.select(*keys, F.col("url").alias("dst"), F.col("id").alias("dst_id"))
-    return (counts.join(sources, [*keys, "src"]).select(*keys, "src_id", "dst", "n", "divisor")
-            .join(targets, [*keys, "dst"])
+    return (ranked(ranked(counts, "src"), "dst")
+            .join(targets, [*keys, "dst"]).select(*keys, "src", "dst_id", "n")
+            .join(sources, [*keys, "src"])
             .select(*keys, F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "n", "divisor"))
 
 
