@@ -23,19 +23,31 @@ SETTLED, MOST_STEPS = 0.01, 12
 ROUNDING = 1e-9
 
 
+def _weighted(links: DataFrame, state: DataFrame) -> DataFrame:
+    """``links`` with the weight of their source, which stays while nodes move."""
+    return links.join(state.select(F.col("url").alias("src"), "weight"), "src")
+
+
 def _choices(state: DataFrame, links: DataFrame, total: int) -> DataFrame:
-    """(url, group, best, gains): each node's group and the best one for it, ties by name."""
-    weights = state.groupBy("group").agg(F.sum("weight").alias("group_weight"))
-    near = links.join(state.select(F.col("url").alias("dst"), F.col("group").alias("near")), "dst") \
-        .select(F.col("src").alias("url"), "near", "n")
-    stay = state.select("url", F.col("group").alias("near"), F.lit(0).cast("long").alias("n"))
-    shared = near.union(stay).groupBy("url", "near").agg(F.sum("n").alias("n")) \
-        .join(weights.withColumnRenamed("group", "near"), "near").join(state, "url")
-    here = F.col("near") == F.col("group")
+    """(url, group, weight, best, gains): each node's group and the best one for it, ties by name.
+
+    Every link learns the group of its target with that group's weight, and so all that a choice
+    needs. Links are summed twice, per group nearby and per node, and meet no other table.
+    """
+    groups = state.groupBy("group").agg(F.sum("weight").alias("group_weight"))
+    members = state.join(groups, "group").withColumnRenamed("group", "near")
+    near = links.join(members.select(F.col("url").alias("dst"), "near", "group_weight"), "dst") \
+        .select(F.col("src").alias("url"), "weight", "near", "group_weight", "n", F.lit(False).alias("here"))
+    stay = members.select("url", "weight", "near", "group_weight", F.lit(0).cast("long").alias("n"),
+                          F.lit(True).alias("here"))
+    shared = near.union(stay).groupBy("url", "weight", "near", "group_weight") \
+        .agg(F.sum("n").alias("n"), F.bool_or("here").alias("here"))
+    here = F.col("here")
     others = F.col("group_weight") - F.when(here, F.col("weight")).otherwise(0)
     return (shared.withColumn("loss", F.col("weight") * others / F.lit(float(total)) - F.col("n"))
-            .groupBy("url", "group", "weight")
-            .agg(F.min(F.struct("loss", "near")).alias("best"), F.max(F.when(here, F.col("loss"))).alias("now"))
+            .groupBy("url", "weight")
+            .agg(F.min(F.struct("loss", "near")).alias("best"), F.max(F.when(here, F.col("loss"))).alias("now"),
+                 F.max(F.when(here, F.col("near"))).alias("group"))
             .select("url", "group", "weight", F.col("best.near").alias("best"),
                     (F.col("now") - F.col("best.loss") > F.col("weight") * ROUNDING).alias("gains")))
 
@@ -63,9 +75,9 @@ def communities(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """
     total = links.agg(F.sum("n")).first()[0]
     members = nodes.select("url", F.col("url").alias("group"))
-    level, steps = links, count()
-    state = links.groupBy(F.col("src").alias("url")).agg(F.sum("n").alias("weight")) \
-        .select("url", F.col("url").alias("group"), "weight")
+    state = store(links.groupBy(F.col("src").alias("url")).agg(F.sum("n").alias("weight"))
+                  .select("url", F.col("url").alias("group"), "weight"))
+    level, steps = store(_weighted(links, state)), count()
     while total:
         state = _move(state, level, total, steps, store)
         if state.where("url <> group").isEmpty():
@@ -73,11 +85,12 @@ def communities(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
         to = state.select("url", F.col("group").alias("to"))
         members = store(members.join(to.withColumnRenamed("url", "group"), "group", "left")
                         .select("url", F.coalesce("to", "group").alias("group")))
-        level = store(level.join(to.toDF("src", "src_to"), "src").join(to.toDF("dst", "dst_to"), "dst")
-                      .where("src_to <> dst_to").groupBy(F.col("src_to").alias("src"), F.col("dst_to").alias("dst"))
-                      .agg(F.sum("n").alias("n")))
+        between = level.join(to.toDF("src", "src_to"), "src").join(to.toDF("dst", "dst_to"), "dst") \
+            .where("src_to <> dst_to").groupBy(F.col("src_to").alias("src"), F.col("dst_to").alias("dst")) \
+            .agg(F.sum("n").alias("n"))
         state = store(state.groupBy("group").agg(F.sum("weight").alias("weight"))
                       .select(F.col("group").alias("url"), "group", "weight"))
+        level = store(_weighted(between, state))
     # A group can lose the node that held it together; its parts are better off alone.
     inside = store(links.join(members.toDF("src", "of_src"), "src").join(members.toDF("dst", "of_dst"), "dst")
                    .where("of_src = of_dst").select(F.lit(False).alias("back"), "src", "dst"))

@@ -103,9 +103,11 @@ def broken_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def _host_links(graph: LinkGraph) -> DataFrame:
     """Links of ranked pages summed per pair of hosts: (src, dst, n)."""
-    return ranked(graph.counts, "src").select(
-        url_host(F.col("src")).alias("src"), url_host(F.col("dst")).alias("dst"), "n") \
-        .filter("src <> '' AND dst <> ''").groupBy("src", "dst").agg(F.sum("n").alias("n"))
+    # explode_outer: the filter would otherwise find the hosts of every link a second time.
+    hosts = F.struct(url_host(F.col("src")).alias("src"), url_host(F.col("dst")).alias("dst"))
+    return ranked(graph.counts, "src").select(F.explode_outer(F.array(hosts)).alias("hosts"), "n") \
+        .select("hosts.*", "n").filter("src <> '' AND dst <> ''") \
+        .groupBy("src", "dst").agg(F.sum("n").alias("n"))
 
 
 def rank_hosts(spark: SparkSession, folder: str) -> DataFrame:

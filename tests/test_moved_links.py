@@ -3,6 +3,7 @@
 import pytest
 
 from linkrank.operators.graph import LinkGraph, numbered_edges
+from linkrank.plans import link_jobs
 
 
 def optimized(df):
@@ -22,3 +23,9 @@ def test_links_to_no_ranked_page_are_dropped_before_they_move(spark, table):
     edges = numbered_edges(pages, LinkGraph(table).counts)
     assert [tuple(r) for r in edges.collect()] == [(7, 7, 2, 4)]
     assert "StartsWith(dst" in optimized(edges)
+
+
+def test_hosts_of_a_link_are_found_once(table):
+    links = link_jobs._host_links(LinkGraph(table))
+    assert sorted(map(tuple, links.collect())) == [("a", "a", 2), ("a", "b:80", 1)]
+    assert optimized(links.where("src <> dst")).count("regexp_extract(dst") == 1
